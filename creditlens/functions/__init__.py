@@ -6,6 +6,7 @@ from creditlens.functions.bands import (
     income_band,
     loan_bracket,
     month_start,
+    utc_date,
     weekday_name,
     whole_years,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "income_band",
     "loan_bracket",
     "month_start",
+    "utc_date",
     "weekday_name",
     "whole_years",
 ]

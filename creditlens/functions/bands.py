@@ -103,6 +103,11 @@ def _negative_income_band(a: Column, i: Column) -> Column:
     return expr.otherwise(F.lit(CREDIT_TO_INCOME_TOP))
 
 
+def utc_date(ts: ColumnOrName = "applied_at") -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def month_start(ts: ColumnOrName = "applied_at") -> Column:
     """First day of the UTC calendar month of a timestamp, as a date."""
-    return F.trunc(F.to_date(_col(ts)), "month")
+    return F.trunc(utc_date(ts), "month")
