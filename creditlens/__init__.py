@@ -8,3 +8,11 @@ Subpackages:
 - ``plans``: the batch jobs, each a function of a Spark session and a data directory.
 - ``streaming``: Structured Streaming versions of the incremental jobs.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run inside tasks (vectorized UDFs, grouped-map functions) are sent
+# to executors by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
