@@ -188,3 +188,35 @@ SELECT ID, CAST(sum(c) AS BIGINT) AS copies, count(*) AS distinct_versions,
 FROM (SELECT *, count(*) AS c FROM loan_applications GROUP BY ALL)
 GROUP BY ID HAVING sum(c) > 1
 """
+
+
+def merge_into_clean(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert a batch of raw applications into a clean table by ID.
+
+    The batch is cleaned on its own (complete rows, latest per ID); IDs it does not touch
+    keep their stored row untouched, and each touched ID keeps whichever of its stored row
+    and its new row was submitted later.  Only the touched IDs are re-ranked, and the anti
+    join that passes the untouched rows through needs just the batch's ID set, which the
+    adaptive planner broadcasts when it is small.  Merging the same batch again is a no-op.
+    """
+    fresh = cleaning.clean_loans(batch)
+    touched = fresh.select("ID")
+    untouched = stored.join(touched, "ID", "left_anti")
+    contenders = stored.join(touched, "ID", "left_semi").unionByName(fresh)
+    updated = cleaning.latest_per_key(contenders.drop("dup_flag"), ("ID",), keep=APPLICATION_COLUMNS)
+    return untouched.unionByName(updated)
+
+
+# Applications submitted before this instant form the initial clean table of the
+# incremental run; the rest arrive as one new batch.
+INCREMENTAL_CUTOFF = "2025-10-01 00:00:00"
+
+
+def incremental_clean_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean table from the older applications, then merge the newer ones into it."""
+    raw = positioned_applications(spark, data_dir)
+    cutoff = F.to_utc_timestamp(F.lit(INCREMENTAL_CUTOFF), "UTC")
+    target = store_location(spark, data_dir, "clean_loans_incremental")
+    stored = store_table(cleaning.clean_loans(raw.where(F.col("applied_at") < cutoff)), target)
+    batch = raw.where(F.col("applied_at") >= cutoff)
+    return store_table(merge_into_clean(stored, batch), target)
