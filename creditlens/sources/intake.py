@@ -147,10 +147,11 @@ def parse_intake(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     base = ["file_name", "line_no", "text", "has_cr", "kind"]
     names = [name for name, _ in APPLICATION_FIELDS]
     positions = [f"__pos_{i}" for i in range(len(names))]
-    # Each step reads the previous step's columns many times, so the optimizer keeps the
-    # steps apart and every line is split once, not once per output column.
+    # The fields come out of a one-row generator: filters on parsed values (such as
+    # "parsed lines only") stop at the generator instead of being pushed down with the
+    # split inlined into every reference, so each line is split exactly once.
     split = classified.join(headers.drop("__names"), "file_name", "left").select(
-        *base, "__n_header", *positions, split_fields(F.col("text")).alias("__fields")
+        *base, "__n_header", *positions, F.explode(F.array(split_fields(F.col("text")))).alias("__fields")
     )
     raw_cells = split.select(
         *base,
