@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from creditlens.operators.ranking import value_ranks
 from creditlens.schema import NUMERIC_FEATURES
 
 # Categorical attributes the risk model one-hot encodes (unseen values get their own slot).
@@ -151,25 +152,56 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("ID",)) ->
     return scored.select(*keep, vector_to_array("probability").getItem(1).alias("default_probability"))
 
 
-def area_under_roc(scored: DataFrame, label: str = "IsDefault", prob: str = "default_probability") -> DataFrame:
-    """Area under the ROC curve as one row, from rank sums (Mann-Whitney), ties averaged.
+def score_quality(scored: DataFrame, label: str = "IsDefault", prob: str = "default_probability") -> DataFrame:
+    """Quality of probabilities ``prob`` against outcomes ``label`` as one row.
+
+    Columns: ``loans``, ``defaults``, ``auc`` (area under the ROC curve, ties averaged),
+    ``gini`` = 2 auc - 1, ``brier`` (mean squared error), ``log_loss`` (mean negative log
+    likelihood, probabilities clipped to [1e-15, 1 - 1e-15]), ``mean_probability`` and
+    ``observed_default_share``.
 
-    Distinct scores are counted per label with a partial aggregate; negatives below each
-    score come from a running sum over the distinct-score table, whose size is bounded by
-    the number of distinct scores rather than the number of loans.
+    ``auc = (R - P (P + 1) / 2) / (P N)`` where ``R`` is the sum of the positives' average
+    ranks among all labelled rows (Mann-Whitney).  Ranks come from :func:`value_ranks`,
+    which cuts the sorted scores into value ranges, so no task sorts all scores.  Every
+    other measure is a sum over the distinct scores weighted by their row and positive
+    counts, so the whole row is one aggregate of the ranked table.
     """
-    rows = scored.where(F.col(label).isNotNull()).select(prob, F.col(label).cast("int").alias("__y"))
-    per_score = rows.groupBy(prob).agg(
-        F.sum("__y").alias("__pos"), F.sum(1 - F.col("__y")).alias("__neg")
+    rows = scored.where(F.col(label).isNotNull() & F.col(prob).isNotNull()).select(
+        prob, F.col(label).cast("int").alias("__y")
+    )
+    ranked = value_ranks(rows, prob, extra_aggs=[F.sum("__y").alias("__pos")])
+    p = F.col(prob).cast("double")
+    clipped = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
+    pos = F.col("__pos")
+    neg = F.col("__count") - F.col("__pos")
+    average_rank = F.col("__before") + (F.col("__count") + F.lit(1)) / F.lit(2.0)
+    sums = ranked.agg(
+        F.sum("__count").cast("bigint").alias("loans"),
+        F.sum(pos).cast("bigint").alias("defaults"),
+        F.sum(pos * average_rank).alias("__rank_sum"),
+        F.sum(pos * F.pow(F.lit(1.0) - p, 2) + neg * F.pow(p, 2)).alias("__sq"),
+        F.sum(-(pos * F.log(clipped) + neg * F.log(F.lit(1.0) - clipped))).alias("__ll"),
+        F.sum(F.col("__count") * p).alias("__p_sum"),
     )
-    w = Window.orderBy(prob).rowsBetween(Window.unboundedPreceding, -1)
-    with_below = per_score.withColumn("__neg_below", F.coalesce(F.sum("__neg").over(w), F.lit(0)))
-    pairs = with_below.agg(
-        F.sum(F.col("__pos") * (F.col("__neg_below") + 0.5 * F.col("__neg"))).alias("__wins"),
-        F.sum("__pos").alias("__p"),
-        F.sum("__neg").alias("__n"),
+    n_pos = F.col("defaults").cast("double")
+    n_neg = (F.col("loans") - F.col("defaults")).cast("double")
+    auc = F.try_divide(F.col("__rank_sum") - n_pos * (n_pos + F.lit(1)) / F.lit(2.0), n_pos * n_neg)
+    loans = F.col("loans").cast("double")
+    return sums.select(
+        "loans",
+        "defaults",
+        auc.alias("auc"),
+        (F.lit(2.0) * auc - F.lit(1.0)).alias("gini"),
+        F.try_divide(F.col("__sq"), loans).alias("brier"),
+        F.try_divide(F.col("__ll"), loans).alias("log_loss"),
+        F.try_divide(F.col("__p_sum"), loans).alias("mean_probability"),
+        F.try_divide(n_pos, loans).alias("observed_default_share"),
     )
-    return pairs.select(F.try_divide(F.col("__wins"), F.col("__p") * F.col("__n")).alias("auc"))
+
+
+def area_under_roc(scored: DataFrame, label: str = "IsDefault", prob: str = "default_probability") -> DataFrame:
+    """Area under the ROC curve as one row (``auc``), ties averaged; see :func:`score_quality`."""
+    return score_quality(scored, label, prob).select("auc")
 
 
 def logistic_coefficients(df: DataFrame, features: Sequence[str] = NUMERIC_FEATURES, label: str = "IsDefault") -> DataFrame:

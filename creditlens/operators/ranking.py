@@ -22,6 +22,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_RANGES = 256
+# Ranges per shuffle partition when the number of ranges is derived from the session, so a
+# cluster configured for more shuffle partitions also cuts the sorted order finer.
+RANGES_PER_PARTITION = 4
+
+
+def range_count(df: DataFrame) -> int:
+    """Default number of value ranges: at least 256, and four per configured shuffle partition."""
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(DEFAULT_RANGES, RANGES_PER_PARTITION * partitions)
 
 
 def value_ranks(
@@ -29,7 +38,7 @@ def value_ranks(
     value: str,
     groups: Sequence[str] = (),
     extra_aggs: Sequence[Column] = (),
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Distinct non-null values per group with ``__count`` rows each and ``__before``, the number
     of rows in the group holding a strictly smaller value (NaN counts as the largest value).
@@ -39,6 +48,7 @@ def value_ranks(
     range boundaries are broadcast.
     """
     groups = list(groups)
+    ranges = ranges or range_count(df)
     src = df.withColumn("__g", _group_key(groups))
     pairs = (
         src.where(F.col(value).isNotNull())
@@ -77,7 +87,7 @@ def exact_percentiles(
     value: str,
     probs: Sequence[float],
     groups: Sequence[str] = (),
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Linear-interpolation percentiles per group: at ``p`` with ``(n - 1) * p = k + f`` the
     value ``v[k] + f * (v[k+1] - v[k])`` of the ascending non-null values ``v``.

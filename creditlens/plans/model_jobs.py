@@ -17,6 +17,7 @@ from creditlens.operators.models import (
     logistic_coefficients,
     monotone_bins,
     score,
+    score_quality,
     weight_of_evidence,
 )
 from creditlens.plans.cleaning_jobs import clean_frame
@@ -32,6 +33,11 @@ def training_rows(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("IsDefault").isNotNull() & (F.col("ID") % HOLDOUT_MODULUS != 0))
 
 
+def held_out_rows(clean: DataFrame) -> DataFrame:
+    """Clean rows kept out of model fitting to measure it: known outcome, ID in the held-out fifth."""
+    return clean.where(F.col("IsDefault").isNotNull() & (F.col("ID") % HOLDOUT_MODULUS == 0))
+
+
 def train_and_store_risk_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
     """Fit the default-risk pipeline on the training rows and save it for later scoring."""
     clean = clean_frame(spark, data_dir)
@@ -158,3 +164,26 @@ def default_probability_calibration(spark: SparkSession, data_dir: str, bands: i
         F.col("observed_default_share").alias("calibrated_probability"),
         (F.col("observed_default_share") - F.col("mean_probability")).alias("calibration_gap"),
     ).orderBy("score_band")
+
+
+def default_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the default-risk model on the held-out clean loans, as one row.
+
+    The model is fitted on the training rows only, so these figures measure how it ranks
+    and prices loans it has not seen: ``auc`` and ``gini`` for ranking, ``brier`` and
+    ``log_loss`` for the probabilities, mean probability against observed default share
+    for overall calibration.
+    """
+    clean = clean_frame(spark, data_dir)
+    model, _ = train_and_store_risk_model(spark, data_dir)
+    scored = score(model, held_out_rows(clean), keep=("IsDefault",))
+    return score_quality(scored).select(
+        F.col("loans").alias("held_out_loans"),
+        F.col("defaults").alias("held_out_defaults"),
+        "auc",
+        "gini",
+        "brier",
+        "log_loss",
+        "mean_probability",
+        "observed_default_share",
+    )

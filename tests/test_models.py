@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from creditlens.operators.models import area_under_roc, monotone_bins, weight_of_evidence
+from creditlens.operators.models import area_under_roc, monotone_bins, score_quality, weight_of_evidence
 from creditlens.plans import cleaning_jobs as C
 from creditlens.plans import model_jobs as M
 from creditlens.schema import NUMERIC_FEATURES
@@ -42,6 +42,39 @@ def test_auc_of_a_perfect_and_a_useless_score(spark):
     assert area_under_roc(flat).collect()[0]["auc"] == 0.5
 
 
+def test_score_quality_matches_brute_force(spark):
+    # Made-up scores with tied values across both outcomes, a null score and a null label.
+    rows = [(0.1, 0), (0.1, 1), (0.3, 0), (0.3, 0), (0.3, 1), (0.7, 1), (0.7, 0), (0.9, 1), (0.05, 0),
+            (0.9, 1), (None, 1), (0.4, None)]
+    df = spark.createDataFrame(rows, "default_probability double, IsDefault int")
+    got = score_quality(df).collect()[0]
+    known = [(p, y) for p, y in rows if p is not None and y is not None]
+    pos = [p for p, y in known if y == 1]
+    neg = [p for p, y in known if y == 0]
+    wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    auc = wins / (len(pos) * len(neg))
+    brier = sum((p - y) ** 2 for p, y in known) / len(known)
+    log_loss = -sum(y * math.log(p) + (1 - y) * math.log(1 - p) for p, y in known) / len(known)
+    assert (got["loans"], got["defaults"]) == (len(known), len(pos))
+    assert math.isclose(got["auc"], auc, rel_tol=1e-12)
+    assert math.isclose(got["gini"], 2 * auc - 1, rel_tol=1e-12, abs_tol=1e-12)
+    assert math.isclose(got["brier"], brier, rel_tol=1e-12)
+    assert math.isclose(got["log_loss"], log_loss, rel_tol=1e-12)
+    assert math.isclose(got["mean_probability"], sum(p for p, _ in known) / len(known), rel_tol=1e-12)
+
+
+def test_model_evaluation_on_held_out_loans(spark, data_root):
+    big = os.path.join(data_root, "sf0.1")
+    row = M.default_model_evaluation(spark, big).collect()[0]
+    clean = C.clean_frame(spark, big)
+    held = clean.where((F.col("ID") % 5 == 0) & F.col("IsDefault").isNotNull())
+    assert row["held_out_loans"] == held.count()
+    assert row["held_out_defaults"] == held.where("IsDefault = 1").count()
+    assert row["auc"] >= 0.62
+    assert 0.0 < row["brier"] < 0.25
+    assert abs(row["mean_probability"] - row["observed_default_share"]) <= 0.03
+
+
 def test_coefficients_and_clusters(spark, medium_dir):
     coefs = M.default_logistic_coefficients(spark, medium_dir).collect()
     assert [r["feature"] for r in coefs] == ["(intercept)"] + NUMERIC_FEATURES
