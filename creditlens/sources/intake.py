@@ -147,18 +147,17 @@ def parse_intake(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     base = ["file_name", "line_no", "text", "has_cr", "kind"]
     names = [name for name, _ in APPLICATION_FIELDS]
     positions = [f"__pos_{i}" for i in range(len(names))]
-    # The fields come out of a one-row generator: filters on parsed values (such as
-    # "parsed lines only") stop at the generator instead of being pushed down with the
-    # split inlined into every reference, so each line is split exactly once.
     split = classified.join(headers.drop("__names"), "file_name", "left").select(
-        *base, "__n_header", *positions, F.explode(F.array(split_fields(F.col("text")))).alias("__fields")
+        *base, "__n_header", *positions, split_fields(F.col("text")).alias("__fields")
     )
-    raw_cells = split.select(
-        *base,
+    # The raw cells leave a one-row generator: a filter on parsed values (such as "parsed
+    # lines only") stops at the generator and reads the cells, instead of being pushed
+    # below it with the quote-aware split inlined into every reference.
+    cell_struct = F.struct(
         F.size("__fields").alias("__n_fields"),
-        "__n_header",
         *[_raw_cell(F.col("__fields"), F.col(p)).alias(f"__raw_{i}") for i, p in enumerate(positions)],
     )
+    raw_cells = split.select(*base, "__n_header", F.inline(F.array(cell_struct)))
     cells = raw_cells.select(
         *base,
         "__n_fields",
