@@ -37,24 +37,44 @@ def latest_outcomes(updates: DataFrame) -> DataFrame:
     )
 
 
+# Width of the time slices a loan's updates are cut into for counting flips.
+FLIP_SLICE = "hour"
+
+
 def outcome_history(updates: DataFrame) -> DataFrame:
     """Per loan: number of distinct updates with a known outcome, first and last observation,
     number of outcome flips in observation order, whether it ever defaulted and its last outcome.
+
+    Updates are ordered by ``observed_at`` then ``update_id``.  A loan's updates are cut into
+    hourly slices so that no task holds all updates of one loan: flips inside a slice come
+    from a window over that slice, and each slice keeps its first and last outcome.  Flips
+    between consecutive slices come from a second window over the slice table, which has
+    at most one row per loan and hour.
     """
     known = distinct_messages(updates.where(F.col("IsDefault").isNotNull())).select(
-        "ID", "update_id", "IsDefault", "observed_at"
+        "ID", "update_id", "IsDefault", "observed_at", F.date_trunc(FLIP_SLICE, "observed_at").alias("__slice")
     )
-    order = Window.partitionBy("ID").orderBy("observed_at", "update_id")
-    marked = known.withColumn(
-        "__flip", (F.lag("IsDefault").over(order) != F.col("IsDefault")).cast("int")
+    position = F.struct("observed_at", "update_id")
+    within = Window.partitionBy("ID", "__slice").orderBy("observed_at", "update_id")
+    marked = known.withColumn("__flip", (F.lag("IsDefault").over(within) != F.col("IsDefault")).cast("int"))
+    slices = marked.groupBy("ID", "__slice").agg(
+        F.count(F.lit(1)).alias("__updates"),
+        F.min("observed_at").alias("__first_at"),
+        F.max("observed_at").alias("__last_at"),
+        F.coalesce(F.sum("__flip"), F.lit(0)).alias("__inner_flips"),
+        F.max(F.col("IsDefault") == 1).alias("__ever"),
+        F.min_by("IsDefault", position).alias("__first"),
+        F.max_by("IsDefault", position).alias("__last"),
     )
-    return marked.groupBy("ID").agg(
-        F.count(F.lit(1)).alias("updates"),
-        F.min("observed_at").alias("first_observed_at"),
-        F.max("observed_at").alias("last_observed_at"),
-        F.coalesce(F.sum("__flip"), F.lit(0)).cast("bigint").alias("flips"),
-        F.max(F.col("IsDefault") == 1).alias("ever_defaulted"),
-        F.max_by("IsDefault", F.struct("observed_at", "update_id")).alias("last_is_default"),
+    between = Window.partitionBy("ID").orderBy("__slice")
+    edges = slices.withColumn("__edge", (F.lag("__last").over(between) != F.col("__first")).cast("int"))
+    return edges.groupBy("ID").agg(
+        F.sum("__updates").cast("bigint").alias("updates"),
+        F.min("__first_at").alias("first_observed_at"),
+        F.max("__last_at").alias("last_observed_at"),
+        (F.sum("__inner_flips") + F.coalesce(F.sum("__edge"), F.lit(0))).cast("bigint").alias("flips"),
+        F.max("__ever").alias("ever_defaulted"),
+        F.max_by("__last", "__slice").alias("last_is_default"),
     )
 
 

@@ -36,3 +36,40 @@ def test_vintage_curves_never_fall(spark, small_dir):
     for r in rows:
         by_cohort.setdefault(r["cohort_month"], []).append(r["defaulted"])
     assert all(v == sorted(v) and len(v) == 18 for v in by_cohort.values())
+
+
+def test_outcome_history_matches_brute_force_on_a_hot_loan(spark):
+    import datetime as dt
+    import random
+
+    from creditlens.operators.outcomes import outcome_history
+
+    # Made-up feed: one loan with many updates spread over hours and crowded into one hour,
+    # a same-instant conflict, a redelivered copy, a null outcome and a single-update loan.
+    rng = random.Random(7)
+    base = dt.datetime(2025, 3, 1, 10, 0, 0)
+    rows = []
+    uid = 0
+    for i in range(400):
+        uid += 1
+        minutes = rng.choice([rng.randrange(0, 60), rng.randrange(0, 60 * 48)])
+        rows.append((uid, 1, rng.choice([0, 1]), base + dt.timedelta(minutes=minutes), "servicing"))
+    rows.append((uid + 1, 1, 1, base, "bureau"))
+    rows.append((uid + 2, 1, 0, base, "manual"))
+    rows.append(rows[5])
+    rows.append((uid + 3, 1, None, base + dt.timedelta(hours=3), "manual"))
+    rows.append((uid + 4, 2, 0, base, "servicing"))
+    df = spark.createDataFrame(rows, "update_id long, ID long, IsDefault int, observed_at timestamp, source string")
+
+    expected = {}
+    messages = {r[0]: r for r in rows if r[2] is not None}
+    for loan in {r[1] for r in messages.values()}:
+        seq = sorted((r for r in messages.values() if r[1] == loan), key=lambda r: (r[3], r[0]))
+        flips = sum(1 for a, b in zip(seq, seq[1:]) if a[2] != b[2])
+        expected[loan] = (len(seq), seq[0][3], seq[-1][3], flips, any(r[2] == 1 for r in seq), seq[-1][2])
+    got = {
+        r["ID"]: (r["updates"], r["first_observed_at"], r["last_observed_at"], r["flips"], r["ever_defaulted"],
+                  r["last_is_default"])
+        for r in outcome_history(df).collect()
+    }
+    assert got == expected
