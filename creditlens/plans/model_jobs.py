@@ -5,6 +5,7 @@ evidence, information values and a calibration table of model scores.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,15 @@ def held_out_rows(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("IsDefault").isNotNull() & (F.col("ID") % HOLDOUT_MODULUS == 0))
 
 
-def train_and_store_risk_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
-    """Fit the default-risk pipeline on the training rows and save it for later scoring."""
-    clean = clean_frame(spark, data_dir)
+def train_and_store_risk_model(
+    spark: SparkSession, data_dir: str, clean: DataFrame | None = None
+) -> tuple[PipelineModel, str]:
+    """Fit the default-risk pipeline on the training rows and save it for later scoring.
+
+    ``clean`` is the clean loan table when the caller already has it; by default it is
+    planned from the raw applications.
+    """
+    clean = clean if clean is not None else clean_frame(spark, data_dir)
     model = fit_risk_model(training_rows(clean))
     path = store_location(spark, data_dir, "models/default_risk")
     model.write().overwrite().save(path)
@@ -49,9 +56,16 @@ def train_and_store_risk_model(spark: SparkSession, data_dir: str) -> tuple[Pipe
 
 def default_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default probability of every clean loan from a stored logistic-regression model."""
-    model, _ = train_and_store_risk_model(spark, data_dir)
-    scores = score(model, clean_frame(spark, data_dir), keep=("ID",))
-    return store_table(scores, store_location(spark, data_dir, "risk_scores"))
+    # Training and scoring both read the clean table: keep it for the job so the
+    # deduplication shuffle of the raw applications runs once.  A lost cached block is
+    # recomputed from its lineage, and the scores are written before it is released.
+    clean = clean_frame(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model, _ = train_and_store_risk_model(spark, data_dir, clean)
+        scores = score(model, clean, keep=("ID",))
+        return store_table(scores, store_location(spark, data_dir, "risk_scores"))
+    finally:
+        clean.unpersist()
 
 
 def default_logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
