@@ -26,6 +26,8 @@ from creditlens.sources.storage import cut_lineage
 SHINGLE_WORDS = 5
 BANDS = 8
 BAND_HASHES = 3
+#: Slots of the parity sketch of a set; each holds whether an odd number of shingles fall into it.
+PARITY_BITS = 256
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,9 +73,14 @@ def _profile(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n", "set_id", "bands"])
 
 
-@F.pandas_udf("array<long>")
-def _shingles(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingle_hashes(t).view(np.int64) for t in texts])
+@F.pandas_udf("shingles array<long>, parity array<long>")
+def _full_sets(texts: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text in texts:
+        s = shingle_hashes(text)
+        odd = (np.bincount((s % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1).astype(np.uint8)
+        rows.append((s.view(np.int64), np.packbits(odd).view(np.int64)))
+    return pd.DataFrame(rows, columns=["shingles", "parity"])
 
 
 def _meeting_in_a_table(sets: DataFrame) -> DataFrame:
@@ -96,29 +103,38 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _similar_size(a: Column, b: Column, percent: int) -> Column:
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _can_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """False only for sets that cannot be similar enough, seen without their shingles.
+
+    Two sets have at most as much in common as either shares with any set, and differ in at least
+    as many shingles as their parity sketches differ in slots.
+    """
+    sizes, common = a["n"] + b["n"], F.least(a["shared"], b["shared"])
+    differing = sum(F.bit_count(F.get(a["parity"], F.lit(i)).bitwiseXOR(F.get(b["parity"], F.lit(i)))) for i in range(PARITY_BITS // 64))
+    return (100 * common >= percent * (sizes - common)) & (100 * (sizes - differing) >= percent * (sizes + differing))
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that join up all similar sets; ``sets`` has ``id``, ``n`` and ``shingles``."""
-    places = sets.select("id", "n", F.explode("shingles").alias("shingle"))
+    """Links that join up all similar sets; ``sets`` has ``id``, ``shingles`` and ``parity``."""
+    places = sets.select("id", F.explode("shingles").alias("shingle"))
     frequent = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     # Shingles of one set only come first in the order and can meet nothing; what is left of the
     # prefix after them is filled with the rarest shared ones.
-    shared = places.join(frequent, "shingle").groupBy("id", "n").agg(
+    shared = places.join(frequent, "shingle").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("shared")
-    )
-    own = F.col("n") - F.size("shared")
-    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - own
+    ).join(sets.select("id", F.size("shingles").alias("n"), "parity"), "id")
+    size = F.struct("n", F.size("shared").alias("shared"), "parity")
+    prefix = F.size("shared") - F.ceil(F.col("n") * percent / 100) + 1
     meeting = cut_lineage(
         shared.where(prefix > 0)
-        .select("id", "n", (own / F.col("n")).alias("strange"), F.explode(F.slice("shared", 1, prefix.cast("int"))).alias("s"))
-        .select("id", "n", "strange", "s.shingle")
+        .select("id", size.alias("size"), F.explode(F.slice("shared", 1, prefix.cast("int"))).alias("s"))
+        .select("id", "size", "s.shingle")
     )
-    typical = meeting.groupBy("shingle").agg(F.min(F.struct("strange", "id", "n")).alias("t"))
+    strange = 1 - F.col("size.shared") / F.col("size.n")
+    typical = meeting.groupBy("shingle").agg(F.min(F.struct(strange.alias("strange"), "id", "size")).alias("t"))
     to_typical = (
-        meeting.join(typical, "shingle").where((F.col("id") != F.col("t.id")) & _similar_size(F.col("n"), F.col("t.n"), percent))
+        meeting.join(typical, "shingle")
+        .where((F.col("id") != F.col("t.id")) & _can_be_similar(F.col("size"), F.col("t.size"), percent))
         .select(F.least("id", "t.id").alias("a"), F.greatest("id", "t.id").alias("b")).distinct()
     )
     first = cut_lineage(_linked(to_typical, sets, percent))
@@ -126,12 +142,12 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
 
     grouped = meeting.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_places = grouped.join(mixed.select("shingle"), "shingle").select("shingle", "id", "n", "component")
-    other = open_places.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "component")])
+    open_places = grouped.join(mixed.select("shingle"), "shingle").select("shingle", "id", "size", "component")
+    other = open_places.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")])
     rest = (
         open_places.join(other, "shingle")
         .where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")))
-        .where(_similar_size(F.col("n"), F.col("other_n"), percent))
+        .where(_can_be_similar(F.col("size"), F.col("other_size"), percent))
         .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
         .join(to_typical, ["a", "b"], "left_anti")
     )
@@ -153,7 +169,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, key: str = "doc_id
     meeting = cut_lineage(_meeting_in_a_table(first_rows))
     full = cut_lineage(
         docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(meeting, "id", "left_semi")
-        .select("id", _shingles("text").alias("shingles")).dropDuplicates(["id"]).withColumn("n", F.size("shingles"))
+        .select("id", _full_sets("text").alias("s")).select("id", "s.*").dropDuplicates(["id"])
     )
     components = connected_components(_links(full, percent))
     of_set = sets.join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))
