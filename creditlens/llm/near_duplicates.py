@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlens.llm.components import connected_components
 from creditlens.sources.storage import cut_lineage
@@ -62,7 +63,7 @@ def _band_keys(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return bands
 
 
-@F.pandas_udf("n long, set_id binary, bands array<long>")
+@F.pandas_udf(T.StructType().add("n", T.LongType()).add("set_id", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
 def _profile(texts: pd.Series) -> pd.DataFrame:
     factors = np.random.default_rng(11).integers(0, 2**63, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
     rows = []
@@ -73,7 +74,7 @@ def _profile(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n", "set_id", "bands"])
 
 
-@F.pandas_udf("shingles array<long>, parity array<long>")
+@F.pandas_udf(T.StructType().add("shingles", T.ArrayType(T.LongType())).add("parity", T.ArrayType(T.LongType())))
 def _full_sets(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:

@@ -12,6 +12,7 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from creditlens.llm import (
     chat,
@@ -128,7 +129,10 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
-@F.pandas_udf("turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+@F.pandas_udf(
+    T.StructType().add("turns_sha256", T.StringType()).add("loss_chars", T.LongType())
+    .add("loss_sha256", T.StringType()).add("formatted_chars", T.LongType())
+)
 def _read_back(formatted: pd.Series, generated: pd.Series) -> pd.DataFrame:
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
