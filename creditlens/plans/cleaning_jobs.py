@@ -13,7 +13,7 @@ from creditlens.operators import cleaning
 from creditlens.schema import APPLICATION_COLUMNS, REQUIRED_COLUMNS
 from creditlens.sources.sinks import store_table
 from creditlens.sources.storage import store_location
-from creditlens.sources.tables import APPLICATIONS, read_applications, read_table
+from creditlens.sources.tables import APPLICATIONS, read_applications, read_table, require_valid_schema
 
 CLEAN_TABLE = "clean_loans"
 
@@ -25,7 +25,7 @@ def clean_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positioned_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw applications with their file position, so deduplication can skip row hashing."""
-    return cleaning.with_file_position(read_table(spark, data_dir, APPLICATIONS)).select(
+    return cleaning.with_file_position(require_valid_schema(read_table(spark, data_dir, APPLICATIONS))).select(
         *APPLICATION_COLUMNS, *cleaning.POSITION_COLUMNS
     )
 
@@ -38,7 +38,7 @@ def clean_table_location(spark: SparkSession, data_dir: str) -> str:
 def build_clean_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the raw applications and store the result, replacing an earlier clean table."""
     target = target or clean_table_location(spark, data_dir)
-    return store_table(clean_frame(spark, data_dir), target, mode="overwrite")
+    return store_table(clean_frame(spark, data_dir), target)
 
 
 def clean_loan_applications(spark: SparkSession, data_dir: str) -> DataFrame:

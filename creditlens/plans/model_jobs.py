@@ -151,12 +151,12 @@ CALIBRATION_BANDS = 20
 def default_probability_calibration(spark: SparkSession, data_dir: str, bands: int = CALIBRATION_BANDS) -> DataFrame:
     """Observed default share against mean model probability per fixed-width score band.
 
-    The observed share of a band is its calibrated probability (histogram binning); the gap
+    Only loans held out from training count.  The observed share of a band is its calibrated probability (histogram binning); the gap
     shows where the model over- or under-states risk.
     """
     clean = clean_frame(spark, data_dir)
     model, _ = train_and_store_risk_model(spark, data_dir)
-    scored = score(model, clean, keep=("ID", "IsDefault"))
+    scored = score(model, held_out_rows(clean), keep=("ID", "IsDefault"))
     band = F.least(F.floor(F.col("default_probability") * bands), F.lit(bands - 1)).cast("int")
     per_band = (
         scored.where(F.col("IsDefault").isNotNull())

@@ -73,7 +73,7 @@ def apply_default_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     target = clean_table_location(spark, data_dir)
     clean = build_clean_table(spark, data_dir, target)
     merged = merge_latest_outcomes(clean, read_default_updates(spark, data_dir))
-    stored = store_table(merged, target, mode="overwrite")
+    stored = store_table(merged, target)
     return stored.select("ID", "IsDefault", "outcome_source", "observed_at", "update_id")
 
 

@@ -48,23 +48,6 @@ def schema_check(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-class SchemaMismatch(ValueError):
-    """Raised when a table lacks an expected column or holds it with another type."""
-
-
-def require_valid_schema(df: DataFrame) -> DataFrame:
-    """Return ``df`` unchanged when its schema has every expected column and type, else raise.
-
-    Jobs call this before reading, so a changed upstream schema stops them instead of
-    producing silently wrong reports.  Extra columns are allowed.
-    """
-    bad = [r for r in schema_check(df).collect() if not r["ok"]]
-    if bad:
-        detail = ", ".join(f"{r['column_name']}: expected {r['expected_type']}, found {r['found_type']}" for r in bad)
-        raise SchemaMismatch(detail)
-    return df
-
-
 def validate_application_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected against found type for each of the 41 application columns of the raw table."""
     return schema_check(read_table(spark, data_dir, "loan_applications"))
@@ -171,6 +154,8 @@ def _comparable(c: str) -> Column:
     if c in DOUBLE_COLUMNS:
         # -0.0 and 0.0 are one value; text keeps them apart, so normalise first.
         col = F.when(col == 0, F.lit(0.0)).otherwise(col)
+    if c == "applied_at":
+        col = F.unix_micros(col)  # local time as text repeats an hour when clocks go back
     return col.cast("string")
 
 

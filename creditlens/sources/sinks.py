@@ -4,34 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.sources.storage import cut_lineage
+from creditlens.sources.storage import file_system
 
 
-def store_table(df: DataFrame, target: str, mode: str = "overwrite", partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``target`` and return a fresh scan of it.
+def _versions(spark: SparkSession, target: str) -> dict[int, bool]:
+    """Version numbers under a stored table, and whether each was written to its end."""
+    files, path = file_system(spark, target)
+    if not files.exists(path):
+        return {}
+    names = [entry.getPath().getName() for entry in files.listStatus(path)]
+    done = spark._jvm.org.apache.hadoop.fs.Path
+    return {
+        int(name.removeprefix("version=")): files.exists(done(f"{target}/{name}/_SUCCESS"))
+        for name in names
+        if name.startswith("version=")
+    }
 
-    ``mode`` is a Spark save mode; ``overwrite`` replaces an earlier table.  When the frame
-    reads the target itself (an in-place merge), its lineage is cut first through a reliable
-    checkpoint so the overwrite never deletes files the job still has to read.
-    """
-    spark = df.sparkSession
-    if mode == "overwrite" and _reads_path(df, target):
-        df = cut_lineage(df)
-    if partitions is not None:
-        df = df.repartition(partitions)
-    df.write.mode(mode).parquet(target)
-    return spark.read.parquet(target)
 
+def store_table(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as the next version of the table at ``target`` and return a scan of it.
 
-def _reads_path(df: DataFrame, target: str) -> bool:
-    files = df.inputFiles()
-    prefix = target.rstrip("/") + "/"
-    return any(f.split(":", 1)[-1].lstrip("/").startswith(prefix.lstrip("/")) for f in files)
+    Earlier versions stay as they are.  So a job may read the table it replaces, frames read
+    before keep their rows, and a write that stops half-way leaves the last version in force.
+    Old version folders can be deleted once nothing reads them.
+    """
+    spark = df.sparkSession
+    path = f"{target}/version={max(_versions(spark, target), default=0) + 1}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def read_stored(spark: SparkSession, target: str) -> DataFrame:
-    """Every row and column of a stored table."""
-    return spark.read.parquet(target)
+    """The newest version of a stored table that was written to its end."""
+    finished = [number for number, done in _versions(spark, target).items() if done]
+    if not finished:
+        raise FileNotFoundError(f"no stored table at {target}")
+    return spark.read.parquet(f"{target}/version={max(finished)}")
 
 
 def export_csv(report: DataFrame, target: str, header: bool = True) -> int:
@@ -48,7 +56,8 @@ def export_csv(report: DataFrame, target: str, header: bool = True) -> int:
             .write.mode("overwrite")
             .option("header", header)
             .option("nullValue", "NULL")
-            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(target)
         )
     finally:

@@ -42,17 +42,24 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def file_system(spark: SparkSession, path: str):
+    """Spark's file system for a path or URI, and the path as that file system writes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files, files.makeQualified(hadoop_path)
+
+
 def store_location(spark: SparkSession, data_dir: str, name: str) -> str:
     """Stable location of a stored output ``name`` derived from the tables in ``data_dir``."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    full_path = file_system(spark, data_dir)[1].toString()
+    key = hashlib.sha1(full_path.encode("utf-8")).hexdigest()[:16]
     return os.path.join(shared_root(spark), "creditlens", key, name)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder and drop its lineage.
 
-    Used before a job overwrites a table that its own input reads, and to bound the plan of
-    iterative algorithms.  Reliable checkpoints survive the loss of executors.
+    Used for results that several later steps read, and to bound the plan of iterative algorithms.  Reliable checkpoints survive the loss of executors.
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

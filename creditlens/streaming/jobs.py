@@ -13,8 +13,7 @@ from pyspark.sql import types as T
 
 from creditlens.functions.bands import utc_date
 from creditlens.functions.rates import half_up_percent
-from creditlens.operators.cleaning import all_present
-from creditlens.plans.cleaning_jobs import merge_into_clean
+from creditlens.operators.cleaning import all_present, clean_loans, latest_per_key
 from creditlens.schema import (
     APPLICATION_COLUMNS,
     APPLICATION_SCHEMA,
@@ -23,16 +22,15 @@ from creditlens.schema import (
     REQUIRED_COLUMNS,
 )
 from creditlens.sources import intake
-from creditlens.sources.sinks import store_table
 from creditlens.sources.tables import APPLICATIONS, DEFAULT_UPDATES, INTAKE_FILES
 from creditlens.streaming.runtime import (
+    newest_by_key,
     overwrite_batch_folder,
     read_batch_folders,
     read_or_none,
     run_until_caught_up,
     stream_location,
     stream_table,
-    upsert_by_key,
 )
 
 CLEAN_SCHEMA = T.StructType(APPLICATION_SCHEMA.fields + [T.StructField("dup_flag", T.LongType(), True)])
@@ -45,29 +43,25 @@ def _applications(spark: SparkSession, data_dir: str, max_files: int | None = No
 def stream_clean_applications(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Keep the clean loan table current from applications arriving as a stream.
 
-    Every micro-batch is merged into the stored clean table by ID: a later complete row
-    replaces the kept one, an earlier one does not.  The merge is idempotent, so a replayed
-    micro-batch changes nothing and the final table equals a batch clean of all rows.
+    Every micro-batch stores the latest complete row of each of its IDs.  Reading takes the
+    latest row per ID over all batches, so the table equals a batch clean of all rows, and no
+    batch rewrites what earlier ones stored.
     """
     target = stream_location(spark, data_dir, "clean_applications", "table")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = read_or_none(spark, target)
-        if stored is None:
-            stored = spark.createDataFrame([], CLEAN_SCHEMA)
-        store_table(merge_into_clean(stored, batch), target)
-
-    writer = _applications(spark, data_dir, max_files).writeStream.foreachBatch(merge)
+    writer = _applications(spark, data_dir, max_files).writeStream.foreachBatch(
+        lambda batch, batch_id: overwrite_batch_folder(clean_loans(batch), target, batch_id)
+    )
     run_until_caught_up(writer, stream_location(spark, data_dir, "clean_applications", "checkpoint"))
-    stored = read_or_none(spark, target)
-    return stored if stored is not None else spark.createDataFrame([], CLEAN_SCHEMA)
+    stored = read_batch_folders(spark, target, CLEAN_SCHEMA).drop("dup_flag")
+    return latest_per_key(stored, ("ID",), keep=APPLICATION_COLUMNS)
 
 
 def stream_daily_application_volume(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Rows, distinct IDs and defaults per UTC submission date, late rows counted on their own date.
 
     Two stateful queries keep the per-date totals and the per-date set of seen IDs in their
-    checkpoints; each micro-batch upserts the changed dates' absolute totals.
+    checkpoints; each micro-batch stores the changed dates' absolute totals.
     """
     job = "daily_application_volume"
     dated = _applications(spark, data_dir, max_files).select(
@@ -80,7 +74,7 @@ def stream_daily_application_volume(spark: SparkSession, data_dir: str, max_file
     )
     run_until_caught_up(
         totals.writeStream.outputMode("update").foreachBatch(
-            lambda df, _: upsert_by_key(df, totals_target, ["application_date"])
+            lambda df, batch_id: overwrite_batch_folder(df, totals_target, batch_id)
         ),
         stream_location(spark, data_dir, job, "totals_checkpoint"),
     )
@@ -89,13 +83,13 @@ def stream_daily_application_volume(spark: SparkSession, data_dir: str, max_file
     )
     run_until_caught_up(
         ids.writeStream.outputMode("update").foreachBatch(
-            lambda df, _: upsert_by_key(df, ids_target, ["application_date"])
+            lambda df, batch_id: overwrite_batch_folder(df, ids_target, batch_id)
         ),
         stream_location(spark, data_dir, job, "ids_checkpoint"),
     )
     return (
-        spark.read.parquet(totals_target)
-        .join(spark.read.parquet(ids_target), "application_date")
+        newest_by_key(spark, totals_target, ["application_date"])
+        .join(newest_by_key(spark, ids_target, ["application_date"]), "application_date")
         .select(
             "application_date",
             F.col("rows").cast("bigint"),
@@ -135,12 +129,12 @@ def stream_default_updates_upsert(spark: SparkSession, data_dir: str, max_files:
             F.col("__latest.source").alias("source"),
             F.col("updates").cast("bigint").alias("updates"),
         )
-        upsert_by_key(flat, target, ["ID"])
+        overwrite_batch_folder(flat, target, batch_id)
 
     run_until_caught_up(
         latest.writeStream.outputMode("update").foreachBatch(upsert), stream_location(spark, data_dir, job, "checkpoint")
     )
-    return spark.read.parquet(target)
+    return newest_by_key(spark, target, ["ID"])
 
 
 def stream_running_portfolio_totals(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -151,17 +145,21 @@ def stream_running_portfolio_totals(spark: SparkSession, data_dir: str, max_file
     ids_target = stream_location(spark, data_dir, job, "distinct_ids")
     totals = apps.agg(F.count(F.lit(1)).alias("total_rows"), F.sum("IsDefault").alias("total_defaults"))
     run_until_caught_up(
-        totals.writeStream.outputMode("complete").foreachBatch(lambda df, _: store_table(df, totals_target)),
+        totals.writeStream.outputMode("complete").foreachBatch(
+            lambda df, batch_id: overwrite_batch_folder(df, totals_target, batch_id)
+        ),
         stream_location(spark, data_dir, job, "totals_checkpoint"),
     )
     ids = apps.dropDuplicates(["ID"]).agg(F.count(F.lit(1)).alias("distinct_ids"))
     run_until_caught_up(
-        ids.writeStream.outputMode("complete").foreachBatch(lambda df, _: store_table(df, ids_target)),
+        ids.writeStream.outputMode("complete").foreachBatch(
+            lambda df, batch_id: overwrite_batch_folder(df, ids_target, batch_id)
+        ),
         stream_location(spark, data_dir, job, "ids_checkpoint"),
     )
     one = F.lit(1).alias("__one")
-    joined = spark.read.parquet(totals_target).select("*", one).join(
-        spark.read.parquet(ids_target).select("*", one), "__one"
+    joined = newest_by_key(spark, totals_target, []).select("*", one).join(
+        newest_by_key(spark, ids_target, []).select("*", one), "__one"
     )
     return joined.select(
         F.col("total_rows").cast("bigint"),
@@ -207,9 +205,11 @@ def stream_ingest_application_files(spark: SparkSession, data_dir: str, max_file
             classified = intake.classify_lines(lines)
             new_headers = classified.where(F.col("kind") == intake.KIND_HEADER).select("file_name", "line_no", "text")
             known = read_or_none(spark, headers_target)
+            known = None if known is None else known.where(F.col("batch_id") < batch_id).drop("batch_id")
             all_headers = new_headers if known is None else known.unionByName(new_headers)
             first = all_headers.groupBy("file_name").agg(F.min_by("text", "line_no").alias("text"), F.min("line_no").alias("line_no"))
-            first = store_table(first.select("file_name", "line_no", "text"), headers_target)
+            first = first.select("file_name", "line_no", "text")
+            overwrite_batch_folder(new_headers, headers_target, batch_id)
             header_positions = intake.file_headers(first.withColumn("kind", F.lit(intake.KIND_HEADER)))
             parsed = intake.parse_intake(lines, header_positions).persist()
             waiting = parsed.where(F.col("reason") == intake.REASON_NO_HEADER).select("file_name", "line_no")
@@ -242,8 +242,8 @@ def stream_late_arrivals(
 
     The watermark of a row is the latest ``applied_at`` among all rows that arrived before it
     (earlier micro-batches, then earlier rows of its own batch in file order) minus the
-    allowance.  The running maximum over the arrival order is computed in chunks: a small
-    table of per-chunk maxima gives each chunk its prefix, and a window within the chunk
+    allowance.  The running maximum over the arrival order is computed in chunks: tables
+    of maxima per file and per chunk give each chunk its prefix, and a window within the chunk
     finishes it, so no task holds more than one chunk.  Flags go to the batch's own folder.
     """
     job = "late_arrivals"
@@ -257,10 +257,16 @@ def stream_late_arrivals(
         carried = None if previous is None else previous.collect()[0]["high_water"]
         keyed = batch.select("ID", "applied_at", "__file", "__row").withColumn("__chunk", F.floor(F.col("__row") / chunk))
         chunk_max = keyed.groupBy("__file", "__chunk").agg(F.max("applied_at").alias("__chunk_max"))
-        prefix_w = Window.orderBy("__file", "__chunk").rowsBetween(Window.unboundedPreceding, -1)
-        prefixes = chunk_max.select("__file", "__chunk", F.max("__chunk_max").over(prefix_w).alias("__before_chunk"))
+        file_w = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+        chunk_w = Window.partitionBy("__file").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
+        files = chunk_max.groupBy("__file").agg(F.max("__chunk_max").alias("__file_max")).select(
+            "__file", F.max("__file_max").over(file_w).alias("__before_file")
+        )
+        prefixes = chunk_max.withColumn("__before", F.max("__chunk_max").over(chunk_w)).join(files, "__file").select(
+            "__file", "__chunk", F.greatest("__before", "__before_file").alias("__before_chunk")
+        )
         within_w = Window.partitionBy("__file", "__chunk").orderBy("__row").rowsBetween(Window.unboundedPreceding, -1)
-        marked = keyed.join(F.broadcast(prefixes), ["__file", "__chunk"]).withColumn(
+        marked = keyed.join(prefixes, ["__file", "__chunk"]).withColumn(
             "__seen_max",
             F.greatest(
                 F.col("__before_chunk"),
@@ -303,22 +309,22 @@ def stream_late_arrivals(
 
 WINDOW_LENGTH = "7 days"
 WINDOW_SLIDE = "1 day"
-WINDOW_WATERMARK = "2 days"
+# A window counts as closed once applications submitted this much after its end have arrived.
+WINDOW_GRACE = "2 days"
 
 
 def stream_windowed_npl_by_organization(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
     """Default rate per employer type over sliding seven-day windows of submission time.
 
-    Complete applications are aggregated per (window, employer type) with an event-time
-    watermark; in append mode a window is emitted once the watermark passes its end, and
-    rows arriving later than that are dropped by the watermark.
+    Complete applications are counted per (window, employer type), however late they arrive;
+    the totals do not depend on how the input was split into micro-batches.  ``closed`` marks
+    windows that can be acted on; a very late row still corrects them.
     """
     job = "windowed_npl_by_organization"
     target = stream_location(spark, data_dir, job, "windows")
     apps = _applications(spark, data_dir, max_files).where(all_present(REQUIRED_COLUMNS))
     windowed = (
-        apps.withWatermark("applied_at", WINDOW_WATERMARK)
-        .groupBy(F.window("applied_at", WINDOW_LENGTH, WINDOW_SLIDE), "Type_Organization")
+        apps.groupBy(F.window("applied_at", WINDOW_LENGTH, WINDOW_SLIDE), "Type_Organization")
         .agg(F.count(F.lit(1)).alias("total_loans"), F.sum("IsDefault").alias("total_defaults"))
         .select(
             F.col("window.start").alias("window_start"),
@@ -330,20 +336,12 @@ def stream_windowed_npl_by_organization(spark: SparkSession, data_dir: str, max_
         )
     )
     run_until_caught_up(
-        windowed.writeStream.outputMode("append").foreachBatch(
+        windowed.writeStream.outputMode("update").foreachBatch(
             lambda df, batch_id: overwrite_batch_folder(df, target, batch_id)
         ),
         stream_location(spark, data_dir, job, "checkpoint"),
     )
-    schema = T.StructType(
-        [
-            T.StructField("window_start", T.TimestampType()),
-            T.StructField("window_end", T.TimestampType()),
-            T.StructField("Type_Organization", T.StringType()),
-            T.StructField("total_loans", T.LongType()),
-            T.StructField("total_defaults", T.LongType()),
-            T.StructField("npl_rate", T.DoubleType()),
-        ]
-    )
-    return read_batch_folders(spark, target, schema).orderBy("window_start", "Type_Organization")
-
+    windows = newest_by_key(spark, target, ["window_start", "window_end", "Type_Organization"])
+    latest = windows.agg(F.max("window_start").alias("__latest"))  # the day of the latest submission
+    closed = F.col("window_end") + F.expr(f"INTERVAL {WINDOW_GRACE}") <= F.col("__latest")
+    return windows.crossJoin(latest).withColumn("closed", closed).drop("__latest").orderBy("window_start", "Type_Organization")

@@ -4,23 +4,22 @@ of the available input.
 
 Exactly-once results rest on two rules.  Stateful operators keep their state in the query's
 checkpoint, so a restarted query resumes where the last committed micro-batch ended.  Every
-write a micro-batch makes is idempotent: an upsert of absolute values by key, an overwrite of
-a whole small result, or an overwrite of the batch's own ``batch_id=N`` folder, so a batch
-replayed after a failure leaves the same tables behind.
+micro-batch writes only its own ``batch_id=N`` folder, so a batch replayed after a failure
+rewrites its own rows and touches no others.  Readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.utils import AnalysisException
 
-from creditlens.sources.sinks import store_table
-from creditlens.sources.storage import store_location
+from creditlens.sources.storage import file_system, store_location
 from creditlens.sources.tables import table_path
 
 
@@ -36,13 +35,15 @@ def stream_table(
     A table stored as a folder of Parquet files streams that folder; a table stored as a
     single file streams its directory filtered to that file name.
     """
-    path = table_path(data_dir, table)
+    files, path = file_system(spark, table_path(data_dir, table))
+    if not files.exists(path):
+        raise FileNotFoundError(f"no table at {path.toString()}")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(path.toString())
+    return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
 
 
 def stream_location(spark: SparkSession, data_dir: str, job: str, part: str) -> str:
@@ -67,18 +68,6 @@ def read_or_none(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def upsert_by_key(updates: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
-    """Replace the rows of ``target`` whose keys occur in ``updates`` by those updates.
-
-    Updates carry absolute values (the state's current totals), so applying the same
-    updates twice leaves the same table.
-    """
-    spark = updates.sparkSession
-    stored = read_or_none(spark, target)
-    merged = updates if stored is None else stored.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    return store_table(merged, target)
-
-
 def overwrite_batch_folder(df: DataFrame, target: str, batch_id: int) -> None:
     """Write a micro-batch's rows to its own ``batch_id=N`` folder, replacing a replay's rows."""
     df.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
@@ -92,4 +81,11 @@ def read_batch_folders(spark: SparkSession, target: str, schema: T.StructType) -
     return stored.drop("batch_id")
 
 
-BatchFunction = Callable[[DataFrame, int], None]
+def newest_by_key(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
+    """The row of the latest micro-batch for each key; without keys, the latest row of all.
+
+    The rows hold absolute values, such as the totals that a stateful query has reached.
+    """
+    rows = spark.read.parquet(target)
+    values = F.struct(*[c for c in rows.columns if c not in (*keys, "batch_id")])
+    return rows.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("v")).select(*keys, "v.*")

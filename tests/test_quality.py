@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from creditlens.sources import tables
 from creditlens.plans import quality_jobs as Q
 from helpers import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -37,9 +38,9 @@ def test_schema_gate_stops_on_a_changed_type(spark, small_dir):
     rows = {r["column_name"]: r for r in Q.schema_check(changed).collect()}
     assert rows["Credit_Amount"]["found_type"] == "double" and not rows["Credit_Amount"]["ok"]
     assert rows["IsDefault"]["found_type"] is None and not rows["IsDefault"]["ok"]
-    with pytest.raises(Q.SchemaMismatch):
-        Q.require_valid_schema(changed)
-    assert Q.require_valid_schema(raw) is raw
+    with pytest.raises(tables.SchemaMismatch):
+        tables.require_valid_schema(changed)
+    assert tables.require_valid_schema(raw) is raw
 
 
 def test_variant_audit_catches_unicode_forms(spark):

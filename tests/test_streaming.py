@@ -112,12 +112,44 @@ def test_resume_after_stop(spark, small_dir):
     assert again == resumed
 
 
-def test_windowed_rates_cover_closed_windows(spark, small_dir):
-    rows = J.stream_windowed_npl_by_organization(spark, small_dir).collect()
-    assert rows
-    for r in rows:
-        assert (r["window_end"] - r["window_start"]).days == 7
-        assert r["total_loans"] >= 1
+def test_windowed_rates_do_not_depend_on_micro_batches(spark, multi_file_dir, small_dir):
+    split = J.stream_windowed_npl_by_organization(spark, multi_file_dir, max_files=1)
+    assert_same_rows(spark_rows(split), spark_rows(J.stream_windowed_npl_by_organization(spark, small_dir)))
+    raw = spark.read.parquet(f"{small_dir}/loan_applications.parquet")
+    complete = raw.dropna(subset=list(J.REQUIRED_COLUMNS)).count()
+    assert split.agg({"total_loans": "sum"}).first()[0] == 7 * complete
+    assert {r["closed"] for r in split.select("closed").distinct().collect()} == {True, False}
+
+
+def test_streams_read_uris_and_refuse_missing_tables(spark, small_dir):
+    plain, uri = (spark_rows(J.stream_clean_applications(spark, d)) for d in (small_dir, f"file://{small_dir}"))
+    assert plain
+    assert_same_rows(plain, uri)
+    with pytest.raises(FileNotFoundError):
+        J.stream_clean_applications(spark, f"{small_dir}/nowhere")
+
+
+def test_a_stop_inside_a_write_loses_nothing(spark, multi_file_dir, small_dir, tmp_path, monkeypatch):
+    import shutil
+
+    data = str(tmp_path / "data")
+    shutil.copytree(multi_file_dir, data)
+    write, calls = J.overwrite_batch_folder, []
+
+    def stop_in_third(df, target, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 3:
+            df.limit(5).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            raise RuntimeError("stopped")
+        write(df, target, batch_id)
+
+    monkeypatch.setattr(J, "overwrite_batch_folder", stop_in_third)
+    with pytest.raises(Exception, match="stopped"):
+        J.stream_clean_applications(spark, data, max_files=1)
+    monkeypatch.setattr(J, "overwrite_batch_folder", write)
+    resumed = spark_rows(J.stream_clean_applications(spark, data, max_files=1))
+    whole = spark_rows(J.stream_clean_applications(spark, small_dir))
+    assert sorted(r[0] for r in resumed) == sorted(r[0] for r in whole)
 
 
 def test_late_arrivals_counts(spark, small_dir):
