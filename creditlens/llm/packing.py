@@ -20,14 +20,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SPACE = re.compile("[ \t\n\r]+")
+_SENTENCE_MARK = re.compile(rb"([.,])(?=[ \n])(?<=[a-z].)")
 
 
 class WordTokenizer:
     """Encodes texts word by word and remembers the ids of words seen before.
 
-    It gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for tokenizers whose
-    tokens never span white space.  At most ``remembered`` words are kept.
+    It gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for tokenizers that
+    ignore case and white space and never join letters with punctuation.  At most about
+    ``remembered`` words are kept.
     """
 
     def __init__(self, definition: str, remembered: int = 1_000_000):
@@ -38,12 +39,20 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self._places: dict[str, int] = {}
+        self._places: dict[bytes, int] = {}
         self._starts, self._ids = [np.zeros(1, np.int64)], [np.zeros(0, np.uint32)]
 
-    def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode("\n".join(words), add_special_tokens=False)
-        word_ends = np.cumsum([len(w) + 1 for w in words])
+    @staticmethod
+    def _words(text: str) -> list[bytes]:
+        raw = text.encode("utf-8")
+        if b"<|" not in raw:  # there, capitals can keep a string from being a special token
+            raw = raw.lower()
+        return _SENTENCE_MARK.sub(rb" \1", raw).split()
+
+    def _learn(self, words: list[bytes]) -> None:
+        text = b"\n".join(words).decode("utf-8")
+        encoded = self._tokenizer.encode(text, add_special_tokens=False)
+        word_ends = np.cumsum([len(w) + 1 for w in text.split("\n")])
         first_chars = np.fromiter((a for a, _ in encoded.offsets), np.int64, len(encoded.ids))
         counts = np.bincount(np.searchsorted(word_ends, first_chars, side="right"), minlength=len(words))
         self._places.update(zip(words, range(len(self._places), len(self._places) + len(words))))
@@ -54,20 +63,21 @@ class WordTokenizer:
         """The ids of each text as unsigned 32-bit numbers, followed by ``end_id``."""
         if len(self._places) > self._remembered:
             self._forget()
-        split = [_SPACE.split(t) for t in texts]
-        new = list({w: None for ws in split for w in ws if w not in self._places})
+        split = [self._words(t) for t in texts]
+        new = list(set().union(*split).difference(self._places))
         for i in range(0, len(new), 1000):
             self._learn(new[i : i + 1000])
         self._starts, self._ids = [np.concatenate(self._starts)], [np.concatenate(self._ids)]
         bounds, ids, place = self._starts[0], self._ids[0], self._places.__getitem__
         out = []
         for ws in split:
-            at = np.fromiter(map(place, ws), np.int64, len(ws))
-            lengths = bounds[at + 1] - bounds[at]
+            at = np.array(list(map(place, ws)), np.int64)
+            starts = bounds[at]
+            lengths = bounds[at + 1] - starts
             ends = np.cumsum(lengths)
-            own = np.empty(int(ends[-1]) + 1, np.uint32)
-            own[:-1] = ids[np.repeat(bounds[at] - ends + lengths, lengths) + np.arange(ends[-1])]
-            own[-1] = end_id
+            size = int(ends[-1]) if len(ws) else 0
+            own = np.full(size + 1, end_id, np.uint32)
+            own[:size] = ids[np.repeat(starts - ends + lengths, lengths) + np.arange(size)]
             out.append(own)
         return out
 
