@@ -1,7 +1,7 @@
 """Credit-risk models and scorecard statistics on Spark.
 
 Models are Spark ML pipelines, so fitting and scoring run on the executors: imputation
-statistics, one-hot vocabularies, L-BFGS gradients and k-means updates are all distributed
+statistics, L-BFGS gradients and k-means updates are all distributed
 aggregates.  Scorecard statistics reduce rows to per-bin counts first; only those small
 tables (features x bins) are handled group-wise.
 """
@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,43 +47,16 @@ def _numeric_inputs(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return df.select("*", *cols)
 
 
-# A category value gets its own model slot only when it holds at least this share of the
-# training rows; rarer values (misspellings, free-text employer names) share the indexer's
-# "other" slot, both in training and in scoring.  This bounds every vocabulary by
-# 1 / share entries however large the book grows.
-MIN_CATEGORY_SHARE = 0.001
-
-
-def category_vocabularies(
-    rows: DataFrame, categories: Sequence[str], min_share: float = MIN_CATEGORY_SHARE
-) -> list[list[str]]:
-    """Per category column, the values holding at least ``min_share`` of ``rows``, most
-    frequent first (ties by value).
-
-    One distributed (column, value) count with map-side combining; only values above the
-    share threshold reach the driver, at most ``1 / min_share`` per column.
-    """
-    total = rows.count()
-    floor = max(1.0, min_share * total)
-    pairs = rows.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in categories]))
-    )
-    frequent = (
-        pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= F.lit(floor)).collect()
-    )
-    vocab: dict[str, list[tuple[int, str]]] = {c: [] for c in categories}
-    for r in frequent:
-        vocab[r["column"]].append((-r["n"], r["value"]))
-    return [[v for _, v in sorted(vocab[c])] for c in categories]
+# Category values are hashed to this many features, rare and frequent ones alike, so no
+# vocabulary has to be learnt or kept.
+CATEGORY_FEATURES = 1 << 11
 
 
 def risk_pipeline(
-    vocabularies: Sequence[Sequence[str]],
     numeric: Sequence[str] = MODEL_NUMERIC,
     categories: Sequence[str] = MODEL_CATEGORIES,
 ) -> Pipeline:
-    """Median imputation with missing flags, standardisation, one-hot categories over the
-    given vocabularies (one per category, others in a shared slot), logistic regression."""
+    """Median imputation with missing flags, standardisation, hashed categories, logistic regression."""
     num_in = [f"__num_{c}" for c in numeric]
     num_out = [f"__imp_{c}" for c in numeric]
     stages = [
@@ -91,22 +64,14 @@ def risk_pipeline(
         VectorAssembler(inputCols=num_out, outputCol="__numeric", handleInvalid="keep"),
         StandardScaler(inputCol="__numeric", outputCol="__scaled", withMean=True, withStd=True),
     ]
-    cat_vectors = [f"__vec_{c}" for c in categories]
-    if categories:
-        for c, labels in zip(categories, vocabularies):
-            stages.append(
-                StringIndexerModel.from_labels(
-                    list(labels), inputCol=f"__cat_{c}", outputCol=f"__idx_{c}", handleInvalid="keep"
-                )
-            )
-        stages.append(
-            OneHotEncoder(
-                inputCols=[f"__idx_{c}" for c in categories], outputCols=cat_vectors, handleInvalid="keep"
-            )
+    stages.append(
+        FeatureHasher(
+            inputCols=[f"__cat_{c}" for c in categories], outputCol="__categories", numFeatures=CATEGORY_FEATURES
         )
+    )
     stages.append(
         VectorAssembler(
-            inputCols=["__scaled", *[f"__miss_{c}" for c in numeric], *cat_vectors], outputCol="features"
+            inputCols=["__scaled", *[f"__miss_{c}" for c in numeric], "__categories"], outputCol="features"
         )
     )
     stages.append(
@@ -125,15 +90,9 @@ def model_inputs(df: DataFrame, numeric: Sequence[str] = MODEL_NUMERIC, categori
 
 def fit_risk_model(train: DataFrame, label: str = "IsDefault") -> PipelineModel:
     """Fit the risk pipeline on rows with a known label."""
-    rows = model_inputs(train.where(F.col(label).isNotNull())).withColumn("label", F.col(label).cast("double"))
-    # Every stage and optimizer iteration rescans its input; keep it in executor memory
-    # (spilling to local disk) for the fit instead of recomputing the cleaning each time.
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        vocabularies = category_vocabularies(rows, [f"__cat_{c}" for c in MODEL_CATEGORIES])
-        return risk_pipeline(vocabularies).fit(rows)
-    finally:
-        rows.unpersist()
+    inputs = model_inputs(train.where(F.col(label).isNotNull()))
+    read = [c for c in inputs.columns if c.startswith(("__num_", "__miss_", "__cat_"))]
+    return _fit_persisted(risk_pipeline(), inputs.select(F.col(label).cast("double").alias("label"), *read))
 
 
 def _fit_persisted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:

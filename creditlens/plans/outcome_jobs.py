@@ -5,7 +5,7 @@ and vintage default curves.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions.bands import month_start
@@ -150,14 +150,16 @@ VINTAGE_MONTHS = 18
 _DAYS_PER_BOOK_MONTH = 30
 
 
-def vintage_default_curves(spark: SparkSession, data_dir: str, horizon: int = VINTAGE_MONTHS) -> DataFrame:
-    """Cumulative default share of each monthly cohort by months on book, from the feed.
+def _vintage_grid(spark: SparkSession, data_dir: str, horizon: int, amount: Column) -> DataFrame:
+    """``whole`` and ``defaulted``: sums of ``amount`` per monthly cohort and month on book.
 
     Each loan is reduced to the first book month by whose end it has defaulted
-    (``30 * m`` days after application); counts per (cohort, month) are then accumulated over
+    (``30 * m`` days after application); sums per (cohort, month) are then accumulated over
     a cohort-by-month grid whose size is cohorts x ``horizon``, independent of the loan count.
     """
-    clean = clean_frame(spark, data_dir).select("ID", "applied_at", month_start("applied_at").alias("cohort_month"))
+    clean = clean_frame(spark, data_dir).select(
+        "ID", "applied_at", month_start("applied_at").alias("cohort_month"), amount.alias("amount")
+    )
     defaults = first_default_time(read_default_updates(spark, data_dir))
     loans = clean.join(defaults, "ID", "left")
     delta = F.unix_micros("default_at") - F.unix_micros("applied_at")
@@ -165,30 +167,37 @@ def vintage_default_curves(spark: SparkSession, data_dir: str, horizon: int = VI
         F.lit(1).cast("bigint"),
         F.floor(delta / F.lit(_DAYS_PER_BOOK_MONTH * _MICROS_PER_DAY)).cast("bigint") + F.lit(1),
     )
-    per_loan = loans.select("cohort_month", F.when(F.col("default_at").isNotNull(), book_month).alias("first_month"))
-    cohort_sizes = per_loan.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("loans"))
-    first_months = (
-        per_loan.where(F.col("first_month") <= horizon)
-        .groupBy("cohort_month", F.col("first_month").cast("int").alias("months_on_book"))
-        .agg(F.count(F.lit(1)).alias("__new"))
-    )
-    grid = cohort_sizes.select(
-        "cohort_month", "loans", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_on_book")
-    )
-    running = Window.partitionBy("cohort_month").orderBy("months_on_book").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    curves = grid.join(first_months, ["cohort_month", "months_on_book"], "left").select(
-        "cohort_month",
-        "months_on_book",
-        "loans",
-        F.sum(F.coalesce(F.col("__new"), F.lit(0))).over(running).cast("bigint").alias("defaulted"),
-    )
-    return curves.withColumn("cum_default_rate", half_up_percent("defaulted", "loans")).orderBy(
-        "cohort_month", "months_on_book"
+    first_month = F.when(F.col("default_at").isNotNull() & (book_month <= horizon), book_month).cast("int")
+    # One row per cohort and first month (null: never within the horizon) serves both sums.
+    by_month = loans.groupBy("cohort_month", first_month.alias("first_month")).agg(F.sum("amount").alias("amount"))
+    month = F.col("months_on_book")
+    return (
+        by_month.withColumn("months_on_book", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .groupBy("cohort_month", "months_on_book")
+        .agg(
+            F.sum("amount").alias("whole"),
+            F.coalesce(F.sum(F.when(F.col("first_month") <= month, F.col("amount"))), F.lit(0)).alias("defaulted"),
+        )
     )
 
 
+def vintage_default_curves(spark: SparkSession, data_dir: str, horizon: int = VINTAGE_MONTHS) -> DataFrame:
+    """Cumulative default share of each monthly cohort by months on book, from the feed."""
+    return _vintage_grid(spark, data_dir, horizon, F.lit(1)).select(
+        "cohort_month", "months_on_book", F.col("whole").alias("loans"), F.col("defaulted").cast("bigint"),
+        half_up_percent("defaulted", "whole").alias("cum_default_rate"),
+    ).orderBy("cohort_month", "months_on_book")
+
+
+def money_weighted_vintage_curves(spark: SparkSession, data_dir: str, horizon: int = VINTAGE_MONTHS) -> DataFrame:
+    """Cumulative share of each monthly cohort's lent money that has defaulted, by months on book."""
+    return _vintage_grid(spark, data_dir, horizon, F.col("Credit_Amount")).select(
+        "cohort_month", "months_on_book", F.col("whole").cast("double").alias("credit_amount"),
+        F.col("defaulted").cast("double").alias("defaulted_amount"),
+        half_up_percent("defaulted", "whole").alias("cum_default_rate"),
+    ).orderBy("cohort_month", "months_on_book")
+
+
 # Reference SQL (DuckDB dialect) over the tables registered under their names.
 _CLEAN = f"({LATEST_COMPLETE_ROW_PER_ID_SQL})"
 _MESSAGES = "(SELECT DISTINCT * FROM default_updates)"
@@ -253,3 +262,19 @@ SELECT g.cohort_month, g.months_on_book, count(*) AS loans,
 FROM g JOIN l ON g.cohort_month = l.cohort_month
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+MONEY_WEIGHTED_VINTAGE_CURVES_SQL = f"""
+WITH l AS (SELECT c.Credit_Amount AS amount, c.applied_at, d.default_at,
+                  CAST(date_trunc('month', c.applied_at AT TIME ZONE 'UTC') AS DATE) AS cohort_month
+           FROM {_CLEAN} c LEFT JOIN
+                (SELECT ID, min(observed_at) AS default_at FROM default_updates WHERE IsDefault = 1 GROUP BY ID) d ON c.ID = d.ID),
+m AS (SELECT CAST(unnest(range(1, 19)) AS INTEGER) AS months_on_book),
+s AS (SELECT cohort_month, months_on_book, sum(amount) AS whole,
+             coalesce(sum(amount) FILTER (WHERE default_at < applied_at + to_days(30 * months_on_book)), 0) AS defaulted
+      FROM l CROSS JOIN m GROUP BY 1, 2)
+SELECT cohort_month, months_on_book, CAST(whole AS DOUBLE) AS credit_amount, CAST(defaulted AS DOUBLE) AS defaulted_amount,
+       CASE WHEN whole <> 0 THEN
+         CAST((CAST(defaulted * 100 AS HUGEINT) * 20000 + CAST(whole * 100 AS HUGEINT)) // (2 * CAST(whole * 100 AS HUGEINT)) AS DOUBLE) / 100.0
+       END AS cum_default_rate
+FROM s ORDER BY 1, 2
+"""

@@ -23,7 +23,12 @@ from creditlens.functions.rates import default_rate, exact_mean, fraction, half_
 from creditlens.operators.cleaning import all_present
 from creditlens.operators.segments import exposure_summary, outcome_profile, segment_rate
 from creditlens.operators.stats import pearson_by_feature, wilson_interval
-from creditlens.plans.cleaning_jobs import LATEST_COMPLETE_ROW_PER_ID_SQL, clean_frame
+from creditlens.plans.cleaning_jobs import (
+    LATEST_COMPLETE_ROW_PER_ID_SQL,
+    LATEST_ROW_PER_ID_SQL,
+    clean_frame,
+    dedup_applications,
+)
 from creditlens.schema import NUMERIC_FEATURES, REQUIRED_COLUMNS
 from creditlens.sources.tables import read_applications
 
@@ -177,6 +182,23 @@ def npl_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.orderBy("dimension", F.asc_nulls_first("value"))
 
 
+def default_by_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate per combination of missing required fields, to see whether cleaning biases it.
+
+    Looks at the latest row of every application, complete or not.  ``missing_fields`` is empty
+    for the rows that cleaning keeps.
+    """
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_COLUMNS])
+    return (
+        dedup_applications(spark, data_dir).groupBy(missing.alias("missing_fields"))
+        .agg(
+            F.count(F.lit(1)).alias("total_loans"), F.sum("IsDefault").alias("total_defaults"),
+            default_rate().alias("default_rate"),
+        )
+        .orderBy("missing_fields")
+    )
+
+
 def top_organizations_by_npl(spark: SparkSession, data_dir: str, limit: int = 10, min_loans: int = 30) -> DataFrame:
     """The riskiest employer organization types among those with at least ``min_loans`` loans.
 
@@ -470,3 +492,13 @@ FEATURE_CORRELATION_WITH_DEFAULT_SQL = " UNION ALL ".join(
     f"THEN corr(CAST({f} AS DOUBLE), CAST(IsDefault AS DOUBLE)) END AS correlation FROM {_CLEAN}"
     for f in NUMERIC_FEATURES
 )
+
+DEFAULT_BY_MISSING_FIELDS_SQL = f"""
+SELECT concat_ws(',', CASE WHEN Credit_Amount IS NULL THEN 'Credit_Amount' END, CASE WHEN Loan_Annuity IS NULL THEN 'Loan_Annuity' END,
+                 CASE WHEN Client_Occupation IS NULL THEN 'Client_Occupation' END,
+                 CASE WHEN Type_Organization IS NULL THEN 'Type_Organization' END,
+                 CASE WHEN Social_Circle_Default IS NULL THEN 'Social_Circle_Default' END) AS missing_fields,
+       count(*) AS total_loans, CAST(sum(IsDefault) AS BIGINT) AS total_defaults,
+       CAST((20000 * sum(IsDefault) + count(*)) // (2 * count(*)) AS DOUBLE) / 100.0 AS default_rate
+FROM ({LATEST_ROW_PER_ID_SQL}) GROUP BY 1 ORDER BY 1
+"""

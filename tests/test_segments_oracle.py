@@ -8,6 +8,7 @@ from creditlens.plans import segment_jobs as S
 from helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
+    (S.default_by_missing_fields, S.DEFAULT_BY_MISSING_FIELDS_SQL, True),
     (S.default_by_income_type, S.DEFAULT_BY_INCOME_TYPE_SQL, True),
     (S.default_by_education, S.DEFAULT_BY_EDUCATION_SQL, True),
     (S.default_by_occupation, S.DEFAULT_BY_OCCUPATION_SQL, True),
