@@ -75,7 +75,7 @@ def risk_pipeline(
         )
     )
     stages.append(
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001, elasticNetParam=0.0)
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001, elasticNetParam=0.0)
     )
     return Pipeline(stages=stages)
 
