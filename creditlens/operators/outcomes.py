@@ -78,6 +78,34 @@ def outcome_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def outcome_transitions(updates: DataFrame) -> DataFrame:
+    """Per feed source, how often a loan's outcome went from 0 or 1 to 0 or 1 between updates.
+
+    A transition belongs to the source of the later update.  Four rows per source, zeros included.
+    As in :func:`outcome_history`, hourly slices keep a loan's updates from meeting in one task;
+    the first update of a slice follows the last one of the slice before.
+    """
+    known = distinct_messages(updates.where(F.col("IsDefault").isin(0, 1))).select(
+        "ID", "update_id", "observed_at", "source", F.col("IsDefault").alias("to"), F.date_trunc(FLIP_SLICE, "observed_at").alias("__slice")
+    )
+    position = F.struct("observed_at", "update_id")
+    within = Window.partitionBy("ID", "__slice").orderBy("observed_at", "update_id")
+    inner = known.select("source", F.lag("to").over(within).alias("from"), "to")
+    slices = known.groupBy("ID", "__slice").agg(
+        F.min_by(F.struct("source", "to"), position).alias("__first"), F.max_by("to", position).alias("__last")
+    )
+    between = Window.partitionBy("ID").orderBy("__slice")
+    edges = slices.select("__first.source", F.lag("__last").over(between).alias("from"), "__first.to")
+    pairs = [(a, b) for a in (0, 1) for b in (0, 1)]
+    counted = inner.unionByName(edges).groupBy("source").agg(
+        *[F.count_if((F.col("from") == a) & (F.col("to") == b)).alias(f"{a}{b}") for a, b in pairs]
+    )
+    cells = [
+        F.struct(F.lit(a).alias("from_default"), F.lit(b).alias("to_default"), F.col(f"{a}{b}").alias("transitions")) for a, b in pairs
+    ]
+    return counted.select("source", F.inline(F.array(*cells)))
+
+
 def first_default_time(updates: DataFrame) -> DataFrame:
     """Per loan, the earliest observation of a default (outcome 1); loans never reported absent."""
     return (

@@ -15,6 +15,7 @@ from creditlens.operators.outcomes import (
     first_default_time,
     latest_outcomes,
     outcome_history,
+    outcome_transitions,
 )
 from creditlens.plans.cleaning_jobs import (
     LATEST_COMPLETE_ROW_PER_ID_SQL,
@@ -33,6 +34,14 @@ def outcome_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_history(read_default_updates(spark, data_dir))
 
 
+def outcome_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed source, counts of outcome changes between consecutive updates of a loan.
+
+    It shows which servicing systems take defaults back.
+    """
+    return outcome_transitions(read_default_updates(spark, data_dir))
+
+
 def merge_latest_outcomes(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """The clean rows with ``IsDefault`` replaced by the latest known outcome, where there is one.
 
@@ -215,6 +224,14 @@ SELECT ID, count(*) AS updates, min(observed_at) AS first_observed_at, max(obser
 FROM f GROUP BY ID
 """
 
+OUTCOME_TRANSITION_MATRIX_SQL = f"""
+WITH m AS (SELECT source, IsDefault AS b, lag(IsDefault) OVER (PARTITION BY ID ORDER BY observed_at, update_id) AS a
+           FROM {_MESSAGES} WHERE IsDefault IN (0, 1)),
+pairs AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(from_default, to_default))
+SELECT source, from_default, to_default, count(*) FILTER (WHERE a = from_default AND b = to_default) AS transitions
+FROM m CROSS JOIN pairs GROUP BY ALL
+"""
+
 APPLY_DEFAULT_UPDATES_SQL = f"""
 SELECT c.ID, CASE WHEN l.update_id IS NOT NULL THEN l.IsDefault ELSE c.IsDefault END AS IsDefault,
        coalesce(l.source, 'application') AS outcome_source, l.observed_at, l.update_id

@@ -8,6 +8,8 @@ grouping, so one scan serves every attribute.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from creditlens.plans.cleaning_jobs import (
     clean_frame,
     dedup_applications,
 )
-from creditlens.schema import NUMERIC_FEATURES, REQUIRED_COLUMNS
+from creditlens.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES, REQUIRED_COLUMNS
 from creditlens.sources.tables import read_applications
 
 
@@ -329,6 +331,39 @@ def feature_correlation_with_default(spark: SparkSession, data_dir: str) -> Data
     return pearson_by_feature(clean_frame(spark, data_dir), NUMERIC_FEATURES, "IsDefault")
 
 
+INTERACTION_ATTRIBUTES = [*CATEGORY_COLUMNS, "Client_Permanent_Match_Tag", "Client_Contact_Work_Tag", "Client_City_Rating"]
+
+
+def risk_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of attribute values and how much riskier they are together than each alone suggests.
+
+    Loans are first combined over all attributes, so only distinct profiles are spread over the
+    pairs of attributes.  Every loan has exactly one value pair per pair of attributes, so the
+    values' own shares are sums over the finished pairs.
+    """
+    profiles = (
+        clean_frame(spark, data_dir).groupBy(*[F.col(a).cast("string").alias(a) for a in INTERACTION_ATTRIBUTES])
+        .agg(F.count(F.lit(1)).alias("loans"), F.coalesce(F.sum("IsDefault"), F.lit(0)).alias("defaults"))
+    )
+    names = ["first_attribute", "first_value", "second_attribute", "second_value"]
+    pairs = [
+        F.struct(*[c.alias(n) for c, n in zip((F.lit(a), F.col(a), F.lit(b), F.col(b)), names)])
+        for a, b in combinations(INTERACTION_ATTRIBUTES, 2)
+    ]
+    counted = profiles.select("loans", "defaults", F.inline(F.array(*pairs))).groupBy(*names).agg(
+        F.sum("loans").alias("total_loans"), F.sum("defaults").alias("total_defaults")
+    )
+
+    def share_within(*keys: str):
+        group = Window.partitionBy("first_attribute", "second_attribute", *keys)
+        return F.sum("total_defaults").over(group) / F.sum("total_loans").over(group)
+
+    together = F.col("total_defaults") / F.col("total_loans") * share_within()
+    return counted.withColumn(
+        "interaction", F.try_divide(together, share_within("first_value") * share_within("second_value"))
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw table registered as ``loan_applications``.
 def _pct(num: str, den: str) -> str:
     return (
@@ -502,3 +537,22 @@ SELECT concat_ws(',', CASE WHEN Credit_Amount IS NULL THEN 'Credit_Amount' END,
        CAST((20000 * sum(IsDefault) + count(*)) // (2 * count(*)) AS DOUBLE) / 100.0 AS default_rate
 FROM ({LATEST_ROW_PER_ID_SQL}) GROUP BY 1 ORDER BY 1
 """
+
+RISK_INTERACTIONS_SQL = (
+    f"WITH c AS MATERIALIZED (SELECT * FROM {_CLEAN}), p AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS a, CAST({a} AS VARCHAR) AS x, '{b}' AS b, CAST({b} AS VARCHAR) AS y, count(*) AS n, "
+        f"CAST(coalesce(sum(IsDefault), 0) AS BIGINT) AS d FROM c GROUP BY ALL"
+        for a, b in combinations(INTERACTION_ATTRIBUTES, 2)
+    )
+    + "), s AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS k, CAST({a} AS VARCHAR) AS v, coalesce(sum(IsDefault), 0) / count(*) AS r FROM c GROUP BY ALL"
+        for a in INTERACTION_ATTRIBUTES
+    )
+    + """)
+SELECT a, x, b, y, n, d,
+       CASE WHEN f.r * g.r <> 0 THEN d / n * (SELECT sum(IsDefault) / count(*) FROM c) / (f.r * g.r) END AS interaction
+FROM p JOIN s f ON a = f.k AND x IS NOT DISTINCT FROM f.v JOIN s g ON b = g.k AND y IS NOT DISTINCT FROM g.v
+"""
+)

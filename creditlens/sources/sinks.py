@@ -34,12 +34,17 @@ def store_table(df: DataFrame, target: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_stored(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of a stored table that was written to its end."""
+def newest_version(spark: SparkSession, target: str) -> str:
+    """The folder of the newest version of a stored table that was written to its end."""
     finished = [number for number, done in _versions(spark, target).items() if done]
     if not finished:
         raise FileNotFoundError(f"no stored table at {target}")
-    return spark.read.parquet(f"{target}/version={max(finished)}")
+    return f"{target}/version={max(finished)}"
+
+
+def read_stored(spark: SparkSession, target: str) -> DataFrame:
+    """The newest finished version of a stored table."""
+    return spark.read.parquet(newest_version(spark, target))
 
 
 def export_csv(report: DataFrame, target: str, header: bool = True) -> int:

@@ -345,3 +345,61 @@ def stream_windowed_npl_by_organization(spark: SparkSession, data_dir: str, max_
     latest = windows.agg(F.max("window_start").alias("__latest"))  # the day of the latest submission
     closed = F.col("window_end") + F.expr(f"INTERVAL {WINDOW_GRACE}") <= F.col("__latest")
     return windows.crossJoin(latest).withColumn("closed", closed).drop("__latest").orderBy("window_start", "Type_Organization")
+
+
+EARLY_DEFAULT_DAYS = 90
+
+
+def stream_early_defaults(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Loans that default within 90 days of application, from the application and outcome streams.
+
+    Both streams feed one state per loan: its earliest application and its first default.  Either
+    may come first and however late; every change stores whether the loan is an alert now, so a
+    late row can also withdraw one.
+    """
+    job = "early_defaults"
+    target = stream_location(spark, data_dir, job, "loans")
+    # Of defaults seen at the same instant, the one with the greatest update_id is the smallest here.
+    default = F.struct("observed_at", (-F.col("update_id")).alias("newest_first"), "source").alias("first_default")
+    applied = _applications(spark, data_dir, max_files).select("ID", "applied_at")
+    defaults = stream_table(spark, data_dir, DEFAULT_UPDATES, DEFAULT_UPDATE_SCHEMA, max_files).where("IsDefault = 1")
+    within = F.unix_micros("first_default_at") - F.unix_micros("applied_at") < EARLY_DEFAULT_DAYS * 86_400_000_000
+    loans = (
+        applied.unionByName(defaults.select("ID", default), allowMissingColumns=True)
+        .groupBy("ID").agg(F.min("applied_at").alias("applied_at"), F.min("first_default").alias("d"))
+        .select("ID", "applied_at", F.col("d.observed_at").alias("first_default_at"), "d.source")
+        .withColumn("alert", F.coalesce(within, F.lit(False)))
+    )
+    run_until_caught_up(
+        loans.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: overwrite_batch_folder(df, target, batch_id)),
+        stream_location(spark, data_dir, job, "checkpoint"),
+    )
+    return newest_by_key(spark, target, ["ID"]).where("alert").select("ID", "applied_at", "first_default_at", "source")
+
+
+def import_csv_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Import the CSV application files of a folder into one typed table; returns all its rows.
+
+    Columns are matched by each file's own header.  Rows go to ``rows`` below ``target``, malformed
+    lines with file name, text and reason to ``quarantine``.  ``target`` also remembers which files
+    are done, so a later run imports only new ones.
+    """
+    # Only line feeds end a line; a carriage return before one is removed while parsing.
+    lines = spark.readStream.option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
+    )
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        place = F.struct("block", F.monotonically_increasing_id().alias("row"))  # rises from line to line of a file
+        numbered = batch.select("file_name", place.alias("line_no"), "line").persist()
+        parsed = intake.parse_intake(numbered).persist()
+        try:
+            overwrite_batch_folder(intake.quarantined_lines(parsed).drop("line_no"), f"{target}/quarantine", batch_id)
+            overwrite_batch_folder(intake.parsed_rows(parsed).drop("line_no"), f"{target}/rows", batch_id)
+        finally:
+            parsed.unpersist()
+            numbered.unpersist()
+
+    run_until_caught_up(lines.writeStream.foreachBatch(take_in), f"{target}/checkpoint")
+    rows = T.StructType([T.StructField("file_name", T.StringType()), *APPLICATION_SCHEMA.fields[:-1]])
+    return read_batch_folders(spark, f"{target}/rows", rows)

@@ -10,6 +10,7 @@ from helpers import assert_same_rows, duck, duck_rows, spark_rows
 CASES = [
     (O.outcome_change_history, O.OUTCOME_CHANGE_HISTORY_SQL, False),
     (O.apply_default_updates, O.APPLY_DEFAULT_UPDATES_SQL, False),
+    (O.outcome_transition_matrix, O.OUTCOME_TRANSITION_MATRIX_SQL, False),
     (O.default_update_audit, O.DEFAULT_UPDATE_AUDIT_SQL, False),
     (O.outcome_update_lag_by_source, O.OUTCOME_UPDATE_LAG_BY_SOURCE_SQL, True),
     (O.outcome_update_reconciliation, O.OUTCOME_UPDATE_RECONCILIATION_SQL, True),
