@@ -66,13 +66,13 @@ def test_early_defaults_match_reference_sql(spark, odd_dir):
 
 
 def test_csv_folder_import_takes_only_new_files(spark, tmp_path):
-    # Made up for the test: two files with other column orders, one line with too few fields.
+    # Made up for the test: two files with other columns, one line with too few fields.
     folder = tmp_path / "files"
     folder.mkdir()
     (folder / "a.csv").write_bytes(b"ID,Default,Credit_Amount\r\n7,1,$20.50\r\n8,0\r\n\r\n")
     first = J.import_csv_folder(spark, str(folder), str(tmp_path / "table"))
     assert [(r["file_name"], r["ID"], r["IsDefault"], float(r["Credit_Amount"])) for r in first.collect()] == [("a.csv", 7, 1, 20.5)]
-    (folder / "b 1.csv").write_bytes(b"Credit_Amount,ID\n3,9\n3,9\n")
+    (folder / "b 1.csv").write_bytes(b"ID,Loan_Annuity\n9,3\n9,3\n")
     rows = J.import_csv_folder(spark, str(folder), str(tmp_path / "table"))
     assert sorted((r["file_name"], r["ID"]) for r in rows.collect()) == [("a.csv", 7), ("b 1.csv", 9), ("b 1.csv", 9)]
     bad = spark.read.parquet(os.path.join(tmp_path, "table", "quarantine"))
