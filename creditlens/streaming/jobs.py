@@ -22,6 +22,7 @@ from creditlens.schema import (
     REQUIRED_COLUMNS,
 )
 from creditlens.sources import intake
+from creditlens.sources.storage import file_system
 from creditlens.sources.tables import APPLICATIONS, DEFAULT_UPDATES, INTAKE_FILES
 from creditlens.streaming.runtime import (
     newest_by_key,
@@ -380,13 +381,16 @@ def stream_early_defaults(spark: SparkSession, data_dir: str, max_files: int | N
 def import_csv_folder(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Import the CSV application files of a folder into one typed table; returns all its rows.
 
-    Columns are matched by each file's own header.  Rows go to ``rows`` below ``target``, malformed
+    Subfolders are read too; ``file_name`` is the path below ``folder``.  Columns are matched by each
+    file's own header.  Rows go to ``rows`` below ``target``, malformed
     lines with file name, text and reason to ``quarantine``.  ``target`` also remembers which files
     are done, so a later run imports only new ones.
     """
     # Only line feeds end a line; a carriage return before one is removed while parsing.
-    lines = spark.readStream.option("lineSep", "\n").text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
+    inside = file_system(spark, folder)[1].toUri().getPath() + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", True).text(folder).select(
+        F.substring_index(path, inside, -1).alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
     )
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
