@@ -2,8 +2,8 @@
 
 A document is the set of its 5-word shingles.  Two small collections of min-hash bands are
 computed, and every pair of a band of the first with a band of the second forms the key of one
-table: 8 + 8 bands of 3 min-hashes give 64 tables of 6 for an eighth of the hashing.  Documents
-that meet in no table are done.
+table: 8 + 8 bands of 3 min-hashes give 64 tables of 6 for an eighth of the hashing.  The lower
+the similarity asked for, the more bands are used.  Documents that meet in no table are done.
 
 The others are compared on their full sets.  Ordered from rare to frequent shingles, two sets
 similar enough must share one of their first few, so only documents that do are compared: first
@@ -14,6 +14,7 @@ joined up, only those of different groups.  Groups of copies thus never expand i
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,9 @@ from creditlens.llm.components import connected_components
 from creditlens.sources.storage import cut_lineage
 
 SHINGLE_WORDS = 5
-BANDS = 8
 BAND_HASHES = 3
+#: Largest share of the pairs just similar enough that may meet in no table.
+MOST_MISSED = 0.001
 #: Slots of the parity sketch of a set; each holds whether an odd number of shingles fall into it.
 PARITY_BITS = 256
 
@@ -50,28 +52,41 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return np.unique(out)
 
 
+def bands_for(percent: int) -> int:
+    """How many bands each collection needs for pairs with ``percent`` % of their union in common."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    differs = 1 - (percent / 100) ** BAND_HASHES
+    return next(n for n in count(1) if 1 - (1 - differs**n) ** 2 <= MOST_MISSED)
+
+
 def _band_keys(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """One hash per band: the min-hashes of its functions, combined."""
     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(shingles), 16384):
         scrambled = shingles[at : at + 16384, None] * factors
         least = np.minimum(least, (scrambled ^ (scrambled >> np.uint64(32))).min(axis=0))
-    bands = np.zeros(2 * BANDS, np.uint64)
-    for column in least.reshape(2 * BANDS, BAND_HASHES).T:
+    bands = np.zeros(len(factors) // BAND_HASHES, np.uint64)
+    for column in least.reshape(-1, BAND_HASHES).T:
         bands = (bands ^ column) * _MIX
         bands ^= bands >> np.uint64(31)
     return bands
 
 
-@F.pandas_udf(T.StructType().add("n", T.LongType()).add("set_id", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
-def _profile(texts: pd.Series) -> pd.DataFrame:
-    factors = np.random.default_rng(11).integers(0, 2**63, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
-    rows = []
-    for text in texts:
-        s = shingle_hashes(text)
-        bands = _band_keys(s, factors).view(np.int64) if len(s) else None
-        rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bands))
-    return pd.DataFrame(rows, columns=["n", "set_id", "bands"])
+def _profile(text: Column, n_bands: int) -> Column:
+    """Number of shingles, a digest of the set, and its bands: ``n_bands`` of each collection."""
+
+    @F.pandas_udf(T.StructType().add("n", T.LongType()).add("set_id", T.BinaryType()).add("bands", T.ArrayType(T.LongType())))
+    def profile(texts: pd.Series) -> pd.DataFrame:
+        factors = np.random.default_rng(11).integers(0, 2**63, 2 * n_bands * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+        rows = []
+        for text in texts:
+            s = shingle_hashes(text)
+            bands = _band_keys(s, factors).view(np.int64) if len(s) else None
+            rows.append((len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bands))
+        return pd.DataFrame(rows, columns=["n", "set_id", "bands"])
+
+    return profile(text)
 
 
 @F.pandas_udf(T.StructType().add("shingles", T.ArrayType(T.LongType())).add("parity", T.ArrayType(T.LongType())))
@@ -84,10 +99,10 @@ def _full_sets(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["shingles", "parity"])
 
 
-def _meeting_in_a_table(sets: DataFrame) -> DataFrame:
+def _meeting_in_a_table(sets: DataFrame, n_bands: int) -> DataFrame:
     """Ids of the sets that share the key of at least one table with another set."""
-    pairs = [(i, j) for i in range(BANDS) for j in range(BANDS)]
-    keys = F.array(*[F.xxhash64(F.lit(n), F.get("bands", F.lit(i)), F.get("bands", F.lit(BANDS + j))) for n, (i, j) in enumerate(pairs)])
+    pairs = [(i, j) for i in range(n_bands) for j in range(n_bands)]
+    keys = F.array(*[F.xxhash64(F.lit(n), F.get("bands", F.lit(i)), F.get("bands", F.lit(n_bands + j))) for n, (i, j) in enumerate(pairs)])
     keyed = sets.select("id", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key")
     return keyed.join(shared, "key").select("id").distinct()
@@ -163,11 +178,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, key: str = "doc_id
     words has no shingles and is linked with nothing.  Equal sets count as one until the end.
     Keys are numbers; rows that repeat a key are one document for the links.
     """
-    profiles = cut_lineage(docs.select(F.col(key).alias("id"), _profile(F.coalesce(F.col(text), F.lit(""))).alias("p")).select("id", "p.*"))
+    n_bands = bands_for(percent)
+    profiles = cut_lineage(
+        docs.select(F.col(key).alias("id"), _profile(F.coalesce(F.col(text), F.lit("")), n_bands).alias("p")).select("id", "p.*")
+    )
     filled = profiles.where("n > 0")
     sets = filled.groupBy("set_id").agg(F.min("id").alias("id"))
     first_rows = filled.join(sets, ["set_id", "id"]).dropDuplicates(["set_id"])
-    meeting = cut_lineage(_meeting_in_a_table(first_rows))
+    meeting = cut_lineage(_meeting_in_a_table(first_rows, n_bands))
     full = cut_lineage(
         docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(meeting, "id", "left_semi")
         .select("id", _full_sets("text").alias("s")).select("id", "s.*").dropDuplicates(["id"])
