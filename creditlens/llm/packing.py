@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_CAPITAL_BEFORE_MARK = re.compile(rb"[A-Z](?=[\x80-\xff])")
 _SENTENCE_MARK = re.compile(rb"([.,])(?=[ \n])(?<=[a-z].)")
 
 
@@ -46,7 +47,15 @@ class WordTokenizer:
     def _words(text: str) -> list[bytes]:
         raw = text.encode("utf-8")
         if b"<|" not in raw:  # there, capitals can keep a string from being a special token
-            raw = raw.lower()
+            lowered = raw.lower()
+            if not text.isascii():
+                # A small letter may combine with a mark that its capital does not combine with, so
+                # the tokenizer has to see the capital.
+                kept = bytearray(lowered)
+                for capital in _CAPITAL_BEFORE_MARK.finditer(raw):
+                    kept[capital.start()] = raw[capital.start()]
+                lowered = bytes(kept)
+            raw = lowered
         return _SENTENCE_MARK.sub(rb" \1", raw).split()
 
     def _learn(self, words: list[bytes]) -> None:
