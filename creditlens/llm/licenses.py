@@ -3,6 +3,10 @@
 A softmax regression over sparse word n-grams tells the licence family of a paragraph or calls it
 unknown.  It is trained on variations of the notices below.  A family is accepted only if its
 calibrated probability is high enough and a known wording of that family shares enough of its words.
+
+A notice may stand on one line or be wrapped over several lines of a paragraph.  Wrapped ones are
+judged on the lines that a known wording can span, not on the whole paragraph, so the text around
+them does not hide them.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -59,7 +64,7 @@ _OTHER_USES = (
     "The Apache people live in the southwest.", "She studied at MIT and works on source code.",
     "Fishing without a license is not permitted under the terms of the act.", "The mozilla and the gnu are animals in this work.",
 )
-#: Every notice has one of these; a paragraph without them holds no evidence for any family.
+#: A text without any of these holds no evidence for any family.
 _ANCHORS = r"(?i)licen[sc]|permission|redistribut|creative commons"
 
 _N_FEATURES = 1 << 12
@@ -141,33 +146,83 @@ def closest_notice(paragraph: str, family: str) -> tuple[str, float]:
     return notice, share
 
 
+def _in_reach(words: set[str], notices: list[tuple[set[str], int]], least_share: float) -> list[tuple[set[str], int]]:
+    """The notices with enough of their words among the given ones; no part of these can hold another."""
+    return [(own, length) for own, length in notices if len(own & words) / len(own) >= least_share]
+
+
+def _wrapped_spans(lines: list[list[str]], notices: list[tuple[set[str], int]], least_share: float) -> list[tuple[int, int]]:
+    """Runs of two lines or more (first, last) that may hold a wrapped notice, the best first.
+
+    The lines between the first and the last one are part of the notice, so they have fewer words.
+    """
+    spans = []
+    for own, length in notices:
+        for first, words in enumerate(lines):
+            present, between = own.intersection(words), 0
+            best = (least_share, 0)
+            for last in range(first + 1, len(lines)):
+                more = present.union(own.intersection(lines[last]))
+                if len(more) > len(present) and len(more) / len(own) >= least_share:
+                    best = (len(more) / len(own), last)
+                present, between = more, between + len(lines[last])
+                if between >= length:
+                    break
+            if best[1]:
+                spans.append((-best[0], best[1] - first, first, best[1]))
+    return [(first, last) for *_, first, last in sorted(set(spans))]
+
+
+def licenses_in_text(text: str, model: LicenseModel, least_probability: float = 0.6, least_share: float = 0.7) -> list[dict]:
+    """The entries of ``find_licenses`` for one text."""
+    notices = [(set(_words(n)), len(_words(n))) for known in NOTICES.values() for n in known]
+    notices = _in_reach(set(_words(text)), notices, least_share)
+    if not notices:
+        return []
+    lines = text.split("\n")
+    words = [_words(line) for line in lines]
+    found = []
+
+    def judge(first: int, last: int) -> bool:
+        part = "\n".join(lines[first : last + 1])
+        chances = model.probabilities(part)
+        best = int(np.argmax(chances))
+        if model.families[best] == UNKNOWN or chances[best] < least_probability:
+            return False
+        notice, share = closest_notice(part, model.families[best])
+        if share >= least_share:
+            found.append({"line": first, "family": model.families[best], "probability": float(chances[best]), "notice": notice, "share": share})
+        return share >= least_share
+
+    for filled, paragraph in groupby(range(len(lines)), key=lambda i: bool(words[i])):
+        numbers = list(paragraph)
+        near = _in_reach(set().union(*(words[i] for i in numbers)), notices, least_share) if filled else []
+        if not near:
+            continue
+        taken = {i for i in numbers if _in_reach(set(words[i]), near, least_share) and judge(i, i)}
+        for first, last in _wrapped_spans([words[i] for i in numbers], near, least_share):
+            span = range(numbers[first], numbers[last] + 1)
+            if taken.isdisjoint(span) and judge(span[0], span[-1]):
+                taken.update(span)
+    return sorted(found, key=lambda entry: entry["line"])
+
+
 def find_licenses(
     docs: DataFrame, key: str = "doc_id", text: str = "text", least_probability: float = 0.6, least_share: float = 0.7,
 ) -> DataFrame:
-    """For each row: the key and ``licenses``, one entry per paragraph (line) that grants a licence.
+    """For each row: the key and ``licenses``, one entry per notice that grants a licence.
 
-    An entry has the ``line`` number from 0, ``family``, ``probability``, the closest known
-    ``notice`` and ``share``, the part of its words found.  Null and empty texts have no entries.
+    An entry has the number of the ``line`` it starts on, from 0, ``family``, ``probability``, the
+    closest known ``notice`` and ``share``, the part of its words found.  Null and empty texts have
+    no entries.
     """
     model = train_license_model()
     entry = "struct<line:int,family:string,probability:double,notice:string,share:double>"
-    numbered = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda p, i: F.struct(i.alias("line"), p.alias("text")))
-    likely = F.filter(numbered, lambda p: p["text"].rlike(_ANCHORS))
+    body = F.coalesce(F.col(text), F.lit(""))
+    likely = F.when(body.rlike(_ANCHORS), body).otherwise(F.lit(""))
 
     @F.pandas_udf(f"array<{entry}>")
     def classify(documents: pd.Series) -> pd.Series:
-        def judge(paragraphs: list[dict]) -> list[dict]:
-            found = []
-            for p in paragraphs:
-                chances = model.probabilities(p["text"])
-                best = int(np.argmax(chances))
-                if model.families[best] == UNKNOWN or chances[best] < least_probability:
-                    continue
-                notice, share = closest_notice(p["text"], model.families[best])
-                if share >= least_share:
-                    found.append({"line": p["line"], "family": model.families[best], "probability": float(chances[best]), "notice": notice, "share": share})
-            return found
-
-        return documents.map(judge)
-
-    return docs.select(F.col(key), likely.alias("likely")).select(key, classify("likely").alias("licenses"))
+        return documents.map(lambda t: licenses_in_text(t, model, least_probability, least_share))
+
+    return docs.select(F.col(key), classify(likely).alias("licenses"))
