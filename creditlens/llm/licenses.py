@@ -43,6 +43,8 @@ NOTICES = {
     "gpl": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+        "Distributed under GPLv3.",
+        "Licensed under the GPLv3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
     "mpl": (
@@ -64,8 +66,6 @@ _OTHER_USES = (
     "The Apache people live in the southwest.", "She studied at MIT and works on source code.",
     "Fishing without a license is not permitted under the terms of the act.", "The mozilla and the gnu are animals in this work.",
 )
-#: A text without any of these holds no evidence for any family.
-_ANCHORS = r"(?i)licen[sc]|permission|redistribut|creative commons"
 
 _N_FEATURES = 1 << 12
 
@@ -218,11 +218,9 @@ def find_licenses(
     """
     model = train_license_model()
     entry = "struct<line:int,family:string,probability:double,notice:string,share:double>"
-    body = F.coalesce(F.col(text), F.lit(""))
-    likely = F.when(body.rlike(_ANCHORS), body).otherwise(F.lit(""))
 
     @F.pandas_udf(f"array<{entry}>")
     def classify(documents: pd.Series) -> pd.Series:
         return documents.map(lambda t: licenses_in_text(t, model, least_probability, least_share))
 
-    return docs.select(F.col(key), classify(likely).alias("licenses"))
+    return docs.select(F.col(key), classify(F.coalesce(F.col(text), F.lit(""))).alias("licenses"))
