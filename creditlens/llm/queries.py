@@ -16,12 +16,14 @@ from pyspark.sql import types as T
 
 from creditlens.llm import (
     chat,
+    filter_audit,
     licenses,
     mixing,
     near_duplicates,
     neighbours,
     packing,
     quality,
+    quality_classifier,
     secrets,
     sharding,
     url_rules,
@@ -161,3 +163,25 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
     judged = url_rules.match_url_rules(read_table(spark, data_dir, "pages"), rules, ["page_id"])
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"))
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove at each step of each of their 120 orders, per language."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return filter_audit.order_effects(
+        filter_audit.failure_patterns(docs, filter_audit.text_failures("text"), labels, copies_bit=16), "ABCDE"
+    )
+
+
+#: Ids are dealt into so many folds; documents of the first are never trained on.
+FOLDS = 5
+
+
+def classified_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, from a model trained on four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = quality_classifier.train_quality_classifier(docs, labels)
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
