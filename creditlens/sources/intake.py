@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from creditlens.schema import APPLICATION_FIELDS, DOUBLE_COLUMNS, INT_COLUMNS, MONEY, MONEY_COLUMNS
 
 BOM = "﻿"
-# Split on commas that are followed by an even number of double quotes (outside quotes).
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks the end of a field; a line holds no line feed of its own.
+_FIELD_END = "\n"
 _WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _FLOAT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -35,15 +35,17 @@ REASON_FIELD_COUNT, REASON_BAD_ID, REASON_NO_HEADER = "field_count", "id_not_who
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(text: Column) -> Column:
     """Raw fields of a CSV line, split on commas outside double quotes (quotes kept).
 
-    Lines without any quote take a plain split; only quoted lines need the look-ahead.
+    Cut at every quote, a line lies outside and inside quotes by turns.  Only the commas outside
+    end a field; after a quote that is never closed there are none.
     """
-    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(F.split(text, _FIELD_SPLIT, -1))
+    by_turns = F.transform(F.split(text, '"', -1), lambda part, i: F.when(i % 2 == 0, F.replace(part, F.lit(","), F.lit(_FIELD_END))).otherwise(part))
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(F.split(F.array_join(by_turns, '"'), _FIELD_END, -1))
 
 
 def unquote(field: Column) -> Column:
@@ -57,7 +59,7 @@ def unquote(field: Column) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Keeps the position and adds ``text`` (line without trailing CR), ``has_cr`` and ``kind``."""
     text = without_cr(F.col("line"))
-    first_field = F.regexp_replace(F.split(text, ",", 2).getItem(0), f"^{BOM}", "")
+    first_field = unquote(F.regexp_replace(F.split(text, ",", 2).getItem(0), f"^{BOM}", ""))
     kind = (
         F.when(F.trim(text) == "", F.lit(KIND_BLANK))
         .when(first_field == "ID", F.lit(KIND_HEADER))

@@ -98,6 +98,33 @@ def test_lines_split_across_batches_use_their_files_header(spark, made_up_lines)
     assert sorted(r["ID"] for r in rows) == [101, 202]
 
 
+def test_quotes_never_closed_or_by_the_thousand(spark):
+    # Made-up lines; the expected fields are cut by hand, one character after the other.
+    def cut(line: str) -> list[str]:
+        fields, inside = [""], False
+        for c in line:
+            inside ^= c == '"'
+            if c == "," and not inside:
+                fields.append("")
+            else:
+                fields[-1] += c
+        return fields
+
+    lines = ['1,"a,b",c', '1,"a,b,c', 'a"b,c"d,e', '"', ',', '""","', 'x,"y""z,",', '"",' * 50_000, '"' * 100_001 + ",a", "a,b" * 1000]
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert [r[0] for r in df.select(intake.split_fields(df.line)).collect()] == [cut(line) for line in lines]
+
+
+def test_quoted_header_and_doubled_carriage_return(spark):
+    rows = [("a", 1, f'{BOM}"ID","Client_Gender","Default"\r'), ("a", 2, "7,Male\r,1\r"), ("a", 3, "8,Male,1\r\r"), ("a", 4, "9,Female\r\r")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    texts = [r["text"] for r in intake.classify_lines(lines).orderBy("line_no").collect()]
+    assert texts[1:] == ["7,Male\r,1", "8,Male,1\r", "9,Female\r"]
+    parsed = {r["line_no"]: r for r in intake.parse_intake(lines).collect()}
+    assert parsed[1]["kind"] == "header" and parsed[4]["reason"] == "field_count"
+    assert (parsed[2]["ID"], parsed[2]["Client_Gender"], parsed[2]["IsDefault"]) == (7, "Male\r", 1)
+
+
 def test_every_line_is_accounted_for(spark, small_dir):
     from creditlens.plans import intake_jobs
 
