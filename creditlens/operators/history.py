@@ -37,3 +37,39 @@ def merge_into_history(history: DataFrame, arrived: DataFrame) -> DataFrame:
     earlier = history.join(touched, "ID", "left_semi").select(*APPLICATION_COLUMNS)
     renewed = version_history(earlier.unionByName(arrived.select(*APPLICATION_COLUMNS)))
     return history.join(touched, "ID", "left_anti").select(*renewed.columns).unionByName(renewed)
+
+
+#: Width of the time slices that an ID's versions and events are cut into.
+_SLICE = "month"
+
+
+def version_in_force(events: DataFrame, applications: DataFrame, at: str) -> DataFrame:
+    """Each event with the application as it stood then; nulls where none had been made.
+
+    The version is the ID's latest with ``applied_at`` at or before the time ``at``.  Of differing
+    rows with that time, the first by its columns in table order counts.  ``events`` may have no
+    column of an application but ``ID``; all others are added.
+
+    Only IDs and times are merged in order, in slices of a month: within a slice by a running
+    maximum, and from earlier slices by the latest version each of them ends with.  So an ID with
+    very many events is spread over many tasks.
+    """
+    details = [c for c in APPLICATION_COLUMNS if c not in ("ID", "applied_at")]
+    marks = applications.select("ID", F.col("applied_at").alias("__at"), F.col("applied_at").alias("__version")).distinct()
+    no_version = F.lit(None).cast("timestamp").alias("__version")
+    times = marks.unionByName(events.select("ID", F.col(at).alias("__at"), no_version).distinct()).withColumn("__slice", F.date_trunc(_SLICE, "__at"))
+    within = Window.partitionBy("ID", "__slice").orderBy("__at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("ID").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = times.groupBy("ID", "__slice").agg(F.max("__version").alias("__last")).select(
+        "ID", "__slice", F.max("__last").over(before).alias("__carried")
+    )
+    merged = (
+        times.withColumn("__own", F.max("__version").over(within)).where("__version IS NULL")
+        .join(carried, ["ID", "__slice"])
+        .select("ID", F.col("__at").alias(at), F.coalesce("__own", "__carried").alias("applied_at"))
+    )
+    versions = applications.groupBy("ID", "applied_at").agg(F.min(F.struct(*details)).alias("__details"))
+    return (
+        events.join(merged, ["ID", at], "left").join(versions, ["ID", "applied_at"], "left")
+        .select(*[events[c] for c in events.columns], "applied_at", "__details.*")
+    )

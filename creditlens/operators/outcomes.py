@@ -106,6 +106,27 @@ def outcome_transitions(updates: DataFrame) -> DataFrame:
     return counted.select("source", F.inline(F.array(*cells)))
 
 
+def outcome_outlook(updates: DataFrame, steps: int = 12) -> DataFrame:
+    """Per feed source, the default share now and after each of the next ``steps`` updates.
+
+    Loans are taken to go on defaulting and recovering as often as between their updates so far.
+    A loan belongs to the source of its last update.  Shares are null where no loan does, and ahead
+    of now also where a source has seen no update from one of the two outcomes.
+    """
+    known = updates.where(F.col("IsDefault").isin(0, 1))
+    cell = {(a, b): F.sum(F.when((F.col("from_default") == a) & (F.col("to_default") == b), F.col("transitions"))) for a in (0, 1) for b in (0, 1)}
+    moves = outcome_transitions(known).groupBy("source").agg(
+        F.try_divide(cell[0, 1], cell[0, 0] + cell[0, 1]).alias("up"), F.try_divide(cell[1, 0], cell[1, 0] + cell[1, 1]).alias("down")
+    )
+    now = latest_outcomes(known).groupBy("source").agg(F.avg("IsDefault").alias("now"))
+    share = F.aggregate(
+        F.sequence(F.lit(1), F.lit(steps)),
+        F.array("now"),
+        lambda path, _: F.concat(path, F.array(F.element_at(path, -1) * (1 - F.col("down")) + (1 - F.element_at(path, -1)) * F.col("up"))),
+    )
+    return moves.join(now, "source", "left").select("source", F.posexplode(share).alias("updates_ahead", "expected_default_share"))
+
+
 def first_default_time(updates: DataFrame) -> DataFrame:
     """Per loan, the earliest observation of a default (outcome 1); loans never reported absent."""
     return (

@@ -33,7 +33,7 @@ def range_count(df: DataFrame) -> int:
     return max(DEFAULT_RANGES, RANGES_PER_PARTITION * partitions)
 
 
-def _splits_below(splits: Column, value: Column, most: int) -> Column:
+def splits_below(splits: Column, value: Column, most: int) -> Column:
     """How many of the sorted ``splits`` (at most ``most``) lie below ``value``, by binary search."""
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(most.bit_length()))])
     return F.aggregate(
@@ -71,7 +71,7 @@ def value_ranks(
     # One row per group holding its range boundaries: small whenever groups are few.
     bucketed = pairs.join(F.broadcast(splits), "__g", "left").withColumn(
         "__range",
-        _splits_below(F.col("__splits"), numeric, ranges),
+        splits_below(F.col("__splits"), numeric, ranges),
     ).drop("__splits")
     totals = bucketed.groupBy("__g", "__range").agg(F.sum("__count").alias("__range_rows"))
     earlier = Window.partitionBy("__g").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,9 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.functions.bands import utc_date
+from creditlens.functions.bands import month_start, utc_date
 from creditlens.functions.rates import fraction
+from creditlens.operators.summaries import add_applications, daily_summaries, distinct_ids_by_period
 from creditlens.plans.cleaning_jobs import clean_frame
+from creditlens.sources.sinks import store_table
+from creditlens.sources.storage import store_location
 from creditlens.sources.tables import read_applications
 
 # Relative standard deviation asked of the HyperLogLog++ sketches (well inside 5%).
@@ -43,6 +46,20 @@ def approx_daily_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def distinct_ids_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct applications in every period of months, from stored daily summaries.
+
+    The summaries of all earlier months are stored first; the newest month is then added as one
+    batch, the way each further delivery is.
+    """
+    target = store_location(spark, data_dir, "daily_summaries")
+    applications = read_applications(spark, data_dir).select("ID", "applied_at")
+    newest = F.lit(applications.agg(month_start(F.max("applied_at"))).first()[0])
+    is_new = F.coalesce(month_start("applied_at") >= newest, F.lit(False))
+    stored = store_table(daily_summaries(applications.where(~is_new)), target)
+    return distinct_ids_by_period(store_table(add_applications(stored, applications.where(is_new)), target))
+
+
 def approx_income_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch quantiles of clean-loan income per outcome; each is an observed income."""
     clean = clean_frame(spark, data_dir).select("IsDefault", F.col("Client_Income").cast("double").alias("income"))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from creditlens.functions.bands import month_start, whole_years
 from creditlens.functions.rates import half_up_percent
 from creditlens.operators.cleaning import clean_loans, latest_per_key, require_complete
-from creditlens.operators.history import merge_into_history, version_history
+from creditlens.operators.history import merge_into_history, version_history, version_in_force
 from creditlens.operators.models import score
+from creditlens.operators.outcomes import distinct_messages
 from creditlens.plans.cleaning_jobs import clean_loan_applications
 from creditlens.plans.intake_jobs import ingest_application_files
 from creditlens.plans.model_jobs import train_and_store_risk_model
@@ -116,3 +117,15 @@ WITH periods AS (
 SELECT a.*, version, valid_to, valid_to IS NULL AS is_current
 FROM (SELECT DISTINCT * FROM loan_applications) a JOIN periods p ON a.ID = p.ID AND a.applied_at = p.applied_at
 """
+
+
+def application_as_of_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observed loan outcome with the application as it was known at that moment.
+
+    A model trained on these rows cannot learn from what was only submitted later.  Outcomes of
+    loans unknown at the time stay, with nulls.
+    """
+    outcomes = distinct_messages(read_default_updates(spark, data_dir).where("IsDefault IS NOT NULL")).select(
+        "update_id", "ID", "observed_at", "source", F.col("IsDefault").alias("outcome")
+    )
+    return version_in_force(outcomes, read_applications(spark, data_dir), "observed_at").drop("IsDefault")

@@ -407,3 +407,55 @@ def import_csv_folder(spark: SparkSession, folder: str, target: str) -> DataFram
     run_until_caught_up(lines.writeStream.foreachBatch(take_in), f"{target}/checkpoint")
     rows = T.StructType([T.StructField("file_name", T.StringType()), *APPLICATION_SCHEMA.fields[:-1]])
     return read_batch_folders(spark, f"{target}/rows", rows)
+
+
+#: A loan without an outcome update for longer than this is silent.
+SILENCE_DAYS = 60
+_SILENCE_MICROS = SILENCE_DAYS * 86_400_000_000
+
+
+def stream_silent_loans(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    """Loans without an outcome update for more than 60 days, while the silence lasts and after it.
+
+    A loan's time is cut into stretches of 60 days.  No silence fits into one, so two stateful queries
+    keep only the first and last update of each stretch and the first submission of each loan, however
+    late or often rows arrive.  The result follows from these at any time: silences between stretches,
+    and open ones up to the newest update of the whole feed.
+    """
+    job = "silent_loans"
+
+    def keep(totals: DataFrame, part: str) -> str:
+        target = stream_location(spark, data_dir, job, part)
+        run_until_caught_up(
+            totals.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: overwrite_batch_folder(df, target, batch_id)),
+            stream_location(spark, data_dir, job, f"{part}_checkpoint"),
+        )
+        return target
+
+    feed = stream_table(spark, data_dir, DEFAULT_UPDATES, DEFAULT_UPDATE_SCHEMA, max_files)
+    stretch = F.floor(F.unix_micros("observed_at") / F.lit(_SILENCE_MICROS)).alias("stretch")
+    known = F.when(F.col("IsDefault").isNotNull(), F.col("observed_at"))
+    updates = keep(
+        feed.groupBy("ID", stretch).agg(F.min(known).alias("first_at"), F.max(known).alias("last_at"), F.max("observed_at").alias("newest")), "updates"
+    )
+    submitted = keep(_applications(spark, data_dir, max_files).groupBy("ID").agg(F.min("applied_at").alias("applied_at")), "applications")
+    return silences(newest_by_key(spark, submitted, ["ID"]), newest_by_key(spark, updates, ["ID", "stretch"]))
+
+
+def silences(submitted: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Silences of more than 60 days: ``ID``, ``silent_since`` and ``heard_again_at``, null while one lasts.
+
+    ``submitted`` has the first ``applied_at`` of each loan; ``stretches`` the ``first_at`` and ``last_at`` known
+    outcome of each loan and stretch, and the ``newest`` update of any kind.
+    """
+    now = stretches.agg(F.max("newest").alias("now"))
+    later = stretches.join(submitted, "ID").where("last_at > applied_at").select("ID", F.greatest("first_at", "applied_at").alias("first_at"), "last_at")
+    signs = submitted.select("ID", F.col("applied_at").alias("first_at"), F.col("applied_at").alias("last_at")).unionByName(later)
+    in_time = Window.partitionBy("ID").orderBy("first_at", "last_at")
+    gaps = signs.select("ID", F.col("last_at").alias("silent_since"), F.lead("first_at").over(in_time).alias("heard_again_at"))
+    until = F.coalesce("heard_again_at", "now")
+    return (
+        gaps.crossJoin(F.broadcast(now))  # one row
+        .where(F.unix_micros(until) - F.unix_micros("silent_since") > _SILENCE_MICROS)
+        .select("ID", "silent_since", "heard_again_at")
+    )
