@@ -12,9 +12,10 @@ from creditlens.functions.bands import month_start, whole_years
 from creditlens.functions.rates import half_up_percent
 from creditlens.operators.cleaning import clean_loans, latest_per_key, require_complete
 from creditlens.operators.history import merge_into_history, version_history, version_in_force
+from creditlens.operators.linkage import link_borrowers
 from creditlens.operators.models import score
 from creditlens.operators.outcomes import distinct_messages
-from creditlens.plans.cleaning_jobs import clean_loan_applications
+from creditlens.plans.cleaning_jobs import clean_loan_applications, dedup_applications
 from creditlens.plans.intake_jobs import ingest_application_files
 from creditlens.plans.model_jobs import train_and_store_risk_model
 from creditlens.plans.outcome_jobs import merge_latest_outcomes
@@ -129,3 +130,8 @@ def application_as_of_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
         "update_id", "ID", "observed_at", "source", F.col("IsDefault").alias("outcome")
     )
     return version_in_force(outcomes, read_applications(spark, data_dir), "observed_at").drop("IsDefault")
+
+
+def linked_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Borrowers who hold several loans under different application IDs, one row per such loan."""
+    return link_borrowers(dedup_applications(spark, data_dir))
