@@ -1,20 +1,16 @@
-"""Licence notices in texts: a trained classifier, confirmed against known wordings.
+"""Licence notices in texts: a trained classifier, confirmed against the usual wordings.
 
-A softmax regression over sparse word n-grams tells the licence family of a paragraph or calls it
-unknown.  It is trained on variations of the notices below.  A family is accepted only if its
-calibrated probability is high enough and a known wording of that family shares enough of its words.
-
-A notice may stand on one line or be wrapped over several lines of a paragraph.  Wrapped ones are
-judged on the lines that a known wording can span, not on the whole paragraph, so the text around
-them does not hide them.
+A softmax regression over hashed words and word pairs gives every passage of a text the family of
+its licence, or calls it unknown.  It learns from notices put together from the names and wordings
+below, and from unlike texts: invented licences, mere mentions, and sentences that deny a licence.
+What it calls a family is then compared with the wordings of that family only.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from dataclasses import dataclass
-from itertools import groupby
+from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
@@ -23,41 +19,68 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 
-#: Usual wordings of licence notices by family.
-NOTICES = {
-    "apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-        "SPDX-License-Identifier: Apache-2.0",
+
+@dataclass(frozen=True)
+class Family:
+    """Names as they stand in a notice, the words that must remain of them, and longer wordings."""
+
+    names: tuple[str, ...]
+    marks: tuple[str, ...]
+    wordings: tuple[str, ...] = ()
+
+
+FAMILIES = {
+    "apache": Family(
+        ("Apache License", "Apache License, Version 2.0", "Apache 2.0 license", "Apache-2.0"), ("apache",),
+        ("you may not use this file except in compliance with the License. You may obtain a copy of the License at",),
+    ),
+    "mit": Family(
+        ("MIT License", "MIT license", "MIT", "Expat License"), ("mit", "expat"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",),
     ),
-    "mit": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
+    "bsd": Family(
+        ("BSD License", "BSD-style license", "BSD 2-Clause License", "BSD-3-Clause", "3-clause BSD license"), ("bsd",),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
     ),
-    "bsd": (
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "SPDX-License-Identifier: BSD-3-Clause",
+    "isc": Family(
+        ("ISC License", "ISC license", "ISC"), ("isc",),
+        ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
     ),
-    "gpl": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "Distributed under GPLv3.",
-        "Licensed under the GPLv3.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+    "gpl": Family(
+        ("GNU General Public License", "GNU General Public License, version 3", "GPLv3", "GNU GPL", "GPL version 2", "GPL-3.0-or-later"),
+        ("gnu general public license", "gpl", "gplv"),
+        ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",),
     ),
-    "mpl": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
+    "lgpl": Family(
+        ("GNU Lesser General Public License", "GNU LGPL", "LGPLv3", "LGPL-2.1-only", "LGPL-3.0-or-later", "LGPL"), ("gnu lesser general public license", "lgpl", "lgplv"),
+        ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",),
     ),
-    "creative_commons": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-4.0",
+    "agpl": Family(
+        ("GNU Affero General Public License", "GNU AGPL", "AGPLv3", "AGPL-3.0-only", "AGPL-3.0-or-later", "AGPL"), ("gnu affero general public license", "agpl", "agplv"),
+        ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",),
     ),
+    "mpl": Family(("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL-2.0", "MPL 2.0"), ("mozilla public license", "mpl")),
+    "epl": Family(("Eclipse Public License", "Eclipse Public License 2.0", "EPL-2.0", "EPL 2.0"), ("eclipse public license", "epl")),
+    "creative_commons": Family(
+        ("Creative Commons Attribution 4.0 International License", "Creative Commons license", "CC BY 4.0", "CC BY-NC 4.0", "CC-BY-SA-4.0", "CC0 1.0"),
+        ("creative commons", "cc by", "cc"),
+    ),
+    "public_domain": Family(("Unlicense", "The Unlicense"), ("unlicense",), ("This is free and unencumbered software released into the public domain",)),
 }
-#: Sentences that use the same words and license nothing.
+#: How a name becomes a notice, and the words of which one must stand at most ``_REACH`` words before it.
+_GRANTS = (
+    "Released under the {}.", "Licensed under the {}.", "Licensed under {}", "Distributed under {}.", "This work is licensed under a {}.",
+    "This program is available under the terms of the {}.", "All texts here are under {}.", "SPDX-License-Identifier: {}", "You may use it under the {}.",
+    "This Source Code Form is subject to the terms of the {}.", "Use of this source code is governed by a {} that can be found in the LICENSE file.",
+)
+_GRANTING, _REACH = frozenset(("under", "identifier", "governed", "terms")), 6
+_DENYING = frozenset(("not", "no", "never", "nor", "neither", "without", "isn", "wasn", "aren", "cannot"))
+#: Sentences that name licences and grant nothing.
+_MENTIONS = (
+    "This is not released under the {}.", "It is no longer licensed under the {}.", "The {} is popular among developers.", "She wrote a paper about the {}.",
+    "Code under the {} cannot be used here.", "He compared the {} with others.",
+)
+#: Sentences that use the same words for other things.
 _OTHER_USES = (
     "He lost his driving license and had to walk to work.", "The city gave the bar a license to sell wine.",
     "You need permission from your parents to go on the trip.", "The public was free to enter the general assembly.",
@@ -65,146 +88,180 @@ _OTHER_USES = (
     "The warranty covers parts and labour for two years.", "A new version of the software was released this week.",
     "The Apache people live in the southwest.", "She studied at MIT and works on source code.",
     "Fishing without a license is not permitted under the terms of the act.", "The mozilla and the gnu are animals in this work.",
+    "The bridge was closed under the terms of the new contract.", "Er ging mit dem Hund unter der Brücke durch.",
 )
 
-_N_FEATURES = 1 << 12
+#: Words that stand in any English text.
+_COMMON = ("the", "of", "and", "to", "in", "a", "is", "that", "it", "for", "on", "with", "as", "this", "by")
+
+_SLOTS = 1 << 13
+#: Words of a passage, and how far the next one is moved on.
+_PASSAGE, _STEP = 16, 4
+#: Words that are scored at once.
+_CHUNK = 1 << 16
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_WORD = re.compile(r"[^\W\d_]+")
+
+
+def _words(text: str) -> list[str]:
+    return _WORD.findall(text.lower())
 
 
-def _words(paragraph: str) -> list[str]:
-    return re.findall(r"[^\W\d_]+", paragraph.lower())
+def _hashed(words: list[str]) -> np.ndarray:
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
 
 
-def _features(paragraph: str) -> np.ndarray:
-    """Sorted hash slots of the words and word pairs of a paragraph."""
-    words = _words(paragraph)
-    grams = words + [f"{a} {b}" for a, b in zip(words, words[1:])]
-    return np.unique([zlib.crc32(g.encode()) % _N_FEATURES for g in grams]).astype(np.int64)
+#: Hashes of the words above, sorted; all other words are alike to the classifier.
+_KNOWN = np.unique(_hashed(_words(" ".join((
+    *(part for family in FAMILIES.values() for part in (*family.names, *family.wordings)), *_GRANTS, *_MENTIONS, *_OTHER_USES,
+    "Proprietary General Software",
+)))))
+
+
+def _slots(words: list[str]) -> np.ndarray:
+    """Two slots per word: of itself, and of it with the word before."""
+    hashed = _hashed(words)
+    hashed[_KNOWN[np.searchsorted(_KNOWN[:-1], hashed)] != hashed] = 0
+    pairs = (np.append(np.uint64(0), hashed[:-1]) * _MIX) ^ hashed
+    return np.stack([hashed >> np.uint64(40), (pairs * _MIX) >> np.uint64(40)]).astype(np.int64) % _SLOTS
 
 
 @dataclass(frozen=True)
 class LicenseModel:
+    """Weights per family (the last one unknown) and slot, the constants, and the calibrating temperature."""
+
     families: tuple[str, ...]
     weights: np.ndarray
+    constants: np.ndarray
     temperature: float
 
-    def probabilities(self, paragraph: str) -> np.ndarray:
-        """Calibrated probability per family, the last one for unknown."""
-        slots = _features(paragraph)
-        scores = (self.weights[:, slots].sum(axis=1) / np.sqrt(max(1, len(slots))) + self.weights[:, -1]) / self.temperature
-        scores = np.exp(scores - scores.max())
-        return scores / scores.sum()
+    def probabilities(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """First word of each passage, and its calibrated probability per family."""
+        starts, chances = [], []
+        for at in range(0, len(words), _CHUNK):
+            part = words[at : at + _CHUNK + _PASSAGE]
+            added = np.zeros((len(self.families), len(part) + 1))
+            np.cumsum(self.weights[:, _slots(part)].sum(axis=1), axis=1, out=added[:, 1:])
+            first = np.arange(0, min(_CHUNK, len(part)), _STEP)
+            last = np.minimum(first + _PASSAGE, len(part))
+            scores = ((added[:, last] - added[:, first]) / np.sqrt(2 * (last - first)) + self.constants[:, None]) / self.temperature
+            starts.append(first + at)
+            chances.append(_softmax(scores.T))
+        return np.concatenate(starts), np.concatenate(chances)
 
 
-def labelled_paragraphs(seed: int, variations: int = 30) -> list[tuple[str, str]]:
-    """Variations of the notices and of other sentences: words dropped, strange ones around them."""
-    rng = np.random.default_rng(seed)
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return scores / scores.sum(axis=1, keepdims=True)
 
-    def strange(n: int) -> list[str]:
-        return ["".join(rng.choice(list("aeiourstnlmdp"), rng.integers(2, 9))) for _ in range(n)]
-
-    sources = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
-    sources += [(UNKNOWN, s) for s in _OTHER_USES]
-    rows = []
-    for family, sentence in sources:
-        for _ in range(variations):
-            kept = [w for w in sentence.split() if rng.random() > 0.08]
-            rows.append((" ".join(strange(rng.integers(0, 8)) + kept + strange(rng.integers(0, 8))), family))
-    return rows + [(" ".join(strange(rng.integers(1, 40)) + ["license"] * int(rng.integers(0, 2))), UNKNOWN) for _ in range(10 * variations)]
-
-
-def train_license_model(seed: int = 0, steps: int = 300) -> LicenseModel:
-    """Fit the softmax regression, then its temperature on rows held out from the fit."""
-    families = (*NOTICES, UNKNOWN)
-
-    def table(rows: list[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
-        x = np.zeros((len(rows), _N_FEATURES + 1))
-        for i, (paragraph, _) in enumerate(rows):
-            slots = _features(paragraph)
-            x[i, slots] = 1 / np.sqrt(max(1, len(slots)))
-        x[:, -1] = 1
-        return x, np.eye(len(families))[[families.index(f) for _, f in rows]]
-
-    def softmax(scores: np.ndarray) -> np.ndarray:
-        scores = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return scores / scores.sum(axis=1, keepdims=True)
-
-    x, y = table(labelled_paragraphs(seed))
-    weights = np.zeros((len(families), x.shape[1]))
-    for _ in range(steps):
-        weights -= 4.0 * ((softmax(x @ weights.T) - y).T @ x / len(x) + 1e-5 * weights)
-    held_x, held_y = table(labelled_paragraphs(seed + 1, 10))
-    scores = held_x @ weights.T
-    loss = {t: -np.log(np.maximum((softmax(scores / t) * held_y).sum(axis=1), 1e-12)).mean() for t in np.geomspace(0.1, 3, 30)}
-    return LicenseModel(families, weights, float(min(loss, key=loss.get)))
-
-
-def closest_notice(paragraph: str, family: str) -> tuple[str, float]:
-    """The known wording of a family with the largest share of its words in the paragraph."""
-    present = set(_words(paragraph))
-    shares = [(len(present & set(_words(n))) / len(set(_words(n))), n) for n in NOTICES[family]]
-    share, notice = max(shares)
-    return notice, share
 
+def labelled_passages(seed: int, variations: int = 4) -> list[tuple[list[str], str]]:
+    """Passages of notices and of unlike texts with their families, among invented words."""
+    rng = np.random.default_rng(seed)
 
-def _in_reach(words: set[str], notices: list[tuple[set[str], int]], least_share: float) -> list[tuple[set[str], int]]:
-    """The notices with enough of their words among the given ones; no part of these can hold another."""
-    return [(own, length) for own, length in notices if len(own & words) / len(own) >= least_share]
+    def strange(n: int) -> list[str]:
+        invented = ["".join(rng.choice(list("aeiourstnlmdpgkb"), rng.integers(2, 10))) for _ in range(n)]
+        return [str(rng.choice(_COMMON)) if rng.random() < 0.4 else word for word in invented]
 
+    def invented() -> str:
+        kind = rng.choice(["License", "Public License", "Proprietary License", "General License", "Software License", "license 2.0", "-1.0"])
+        return " ".join(strange(rng.integers(1, 3))).title() + f" {kind}"
 
-def _wrapped_spans(lines: list[list[str]], notices: list[tuple[set[str], int]], least_share: float) -> list[tuple[int, int]]:
-    """Runs of two lines or more (first, last) that may hold a wrapped notice, the best first.
+    def among_others(sentence: str) -> list[str]:
+        words = [w for w in _words(sentence) if rng.random() > 0.03]
+        at = int(rng.integers(0, max(1, len(words) - _PASSAGE + 1)))
+        words = words[at : at + _PASSAGE]
+        before = int(rng.integers(0, _PASSAGE - len(words) + 1))
+        return strange(before) + words + strange(int(rng.integers(0, _PASSAGE - len(words) - before + 1)))
 
-    The lines between the first and the last one are part of the notice, so they have fewer words.
+    rows = []
+    for _ in range(variations):
+        for family, known in FAMILIES.items():
+            rows += [(among_others(grant.format(name)), family) for name in known.names for grant in _GRANTS]
+            rows += [(among_others(wording), family) for wording in known.wordings for _ in range(20)]
+            rows += [(among_others(mention.format(name)), UNKNOWN) for name in known.names for mention in _MENTIONS]
+        rows += [(among_others(grant.format(invented())), UNKNOWN) for grant in _GRANTS for _ in range(25)]
+        rows += [(among_others(sentence), UNKNOWN) for sentence in _OTHER_USES for _ in range(8)]
+        rows += [(strange(int(rng.integers(1, _PASSAGE + 1))), UNKNOWN) for _ in range(150)]
+    return [(words, family) for words, family in rows if words]
+
+
+def train_license_model(seed: int = 0, steps: int = 200) -> LicenseModel:
+    """Fit the softmax regression, then its temperature on passages held out from the fit."""
+    families = (*FAMILIES, UNKNOWN)
+
+    def table(rows: list[tuple[list[str], str]]) -> tuple[np.ndarray, np.ndarray]:
+        x = np.zeros((len(rows), _SLOTS), np.float32)
+        for i, (words, _) in enumerate(rows):
+            np.add.at(x[i], _slots(words).ravel(), 1 / np.sqrt(2 * len(words)))
+        return x, np.eye(len(families), dtype=np.float32)[[families.index(f) for _, f in rows]]
+
+    x, y = table(labelled_passages(seed))
+    used = np.flatnonzero(x.any(axis=0))
+    x = x[:, used]
+    weights, constants = np.zeros((len(families), len(used)), np.float32), np.zeros(len(families), np.float32)
+    squares = np.full_like(weights, 1e-6)
+    for _ in range(steps):
+        wrong = _softmax(x @ weights.T + constants) - y
+        slope = wrong.T @ x / len(x) + 1e-5 * weights
+        squares += slope**2
+        weights -= 0.5 * slope / np.sqrt(squares)
+        constants -= wrong.mean(axis=0)
+    held_x, held_y = table(labelled_passages(seed + 1, 1))
+    scores = held_x[:, used] @ weights.T + constants
+    loss = {t: -np.log(np.maximum((_softmax(scores / t) * held_y).sum(axis=1), 1e-12)).mean() for t in np.geomspace(0.2, 5, 30)}
+    spread = np.zeros((len(families), _SLOTS), np.float32)
+    spread[:, used] = weights
+    return LicenseModel(families, spread, constants, float(min(loss, key=loss.get)))
+
+
+def matching_notices(words: list[str], family: str, least_share: float) -> list[tuple[int, int, str, float]]:
+    """Where the words hold a notice of the family: first and last word, the wording, and the share of it found.
+
+    A name counts if it is whole, shortly after a word that grants, with no word that denies before.
     """
-    spans = []
-    for own, length in notices:
-        for first, words in enumerate(lines):
-            present, between = own.intersection(words), 0
-            best = (least_share, 0)
-            for last in range(first + 1, len(lines)):
-                more = present.union(own.intersection(lines[last]))
-                if len(more) > len(present) and len(more) / len(own) >= least_share:
-                    best = (len(more) / len(own), last)
-                present, between = more, between + len(lines[last])
-                if between >= length:
-                    break
-            if best[1]:
-                spans.append((-best[0], best[1] - first, first, best[1]))
-    return [(first, last) for *_, first, last in sorted(set(spans))]
+    found = []
+    for wording in FAMILIES[family].wordings:
+        own = _words(wording)
+        blocks = [b for b in SequenceMatcher(None, own, words, autojunk=False).get_matching_blocks() if b.size > 1]
+        share = sum(b.size for b in blocks) / len(own)
+        if share >= least_share:
+            found.append((blocks[0].b, blocks[-1].b + blocks[-1].size, wording, share))
+    for mark in FAMILIES[family].marks:
+        name = mark.split()
+        for at in range(len(words) - len(name) + 1):
+            if words[at : at + len(name)] == name:
+                grant = next((i for i in range(at - 1, max(-1, at - _REACH - 1), -1) if words[i] in _GRANTING), None)
+                if grant is not None and _DENYING.isdisjoint(words[max(0, grant - 4) : at]):
+                    found.append((grant, at + len(name), f"{words[grant]} {mark}", 1.0))
+    return found
 
 
 def licenses_in_text(text: str, model: LicenseModel, least_probability: float = 0.6, least_share: float = 0.7) -> list[dict]:
     """The entries of ``find_licenses`` for one text."""
-    notices = [(set(_words(n)), len(_words(n))) for known in NOTICES.values() for n in known]
-    notices = _in_reach(set(_words(text)), notices, least_share)
-    if not notices:
+    words = _words(text)
+    if not words:
         return []
-    lines = text.split("\n")
-    words = [_words(line) for line in lines]
-    found = []
-
-    def judge(first: int, last: int) -> bool:
-        part = "\n".join(lines[first : last + 1])
-        chances = model.probabilities(part)
-        best = int(np.argmax(chances))
-        if model.families[best] == UNKNOWN or chances[best] < least_probability:
-            return False
-        notice, share = closest_notice(part, model.families[best])
-        if share >= least_share:
-            found.append({"line": first, "family": model.families[best], "probability": float(chances[best]), "notice": notice, "share": share})
-        return share >= least_share
-
-    for filled, paragraph in groupby(range(len(lines)), key=lambda i: bool(words[i])):
-        numbers = list(paragraph)
-        near = _in_reach(set().union(*(words[i] for i in numbers)), notices, least_share) if filled else []
-        if not near:
-            continue
-        taken = {i for i in numbers if _in_reach(set(words[i]), near, least_share) and judge(i, i)}
-        for first, last in _wrapped_spans([words[i] for i in numbers], near, least_share):
-            span = range(numbers[first], numbers[last] + 1)
-            if taken.isdisjoint(span) and judge(span[0], span[-1]):
-                taken.update(span)
-    return sorted(found, key=lambda entry: entry["line"])
+    starts, chances = model.probabilities(words)
+    best = chances.argmax(axis=1)
+    sure = (best < len(FAMILIES)) & (chances.max(axis=1) >= least_probability)
+    found = {}
+    for start, family, chance in zip(starts[sure], best[sure], chances.max(axis=1)[sure]):
+        # A longer wording may start before the passage or end after it.
+        low = max(0, int(start) - _PASSAGE)
+        for first, last, notice, share in matching_notices(words[low : start + 2 * _PASSAGE], model.families[family], least_share):
+            span = (low + first, low + last, model.families[family], notice)
+            found[span] = max(found.get(span, (0.0, 0.0)), (share, float(chance)))
+    entries, taken = [], []
+    # Of overlapping notices the one with most words found counts, then the one found most wholly.
+    for (first, last, family, notice), (share, chance) in sorted(found.items(), key=lambda e: (-e[1][0] * len(_words(e[0][3])), -e[1][0], e[0])):
+        if all(last <= a or first >= b for a, b in taken):
+            taken.append((first, last))
+            entries.append((first, {"family": family, "probability": chance, "notice": notice, "share": share}))
+    if not entries:
+        return []
+    place = [m.start() for m in _WORD.finditer(text.lower())]
+    return [{"line": text.lower().count("\n", 0, place[first]), **entry} for first, entry in sorted(entries, key=lambda e: e[0])]
 
 
 def find_licenses(

@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 
 from creditlens.sources.storage import cut_lineage
 
+#: A block has so many words, or fewer where a source's target would hold under ``LEAST_BLOCKS``.
 BLOCK_WORDS = 32
+LEAST_BLOCKS = 16
 
 
 def capped_targets(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
@@ -102,6 +104,7 @@ def mix_sources(
     source_sizes = [r["size"] for r in found]
     total = sum(source_sizes)
     targets = capped_targets(source_sizes, [weight_of(i) for i in range(len(found))], share * total, most)
+    block = max(1, min(BLOCK_WORDS, math.floor(min([t for t in targets if t > 0], default=0) / LEAST_BLOCKS)))
     shard_words = max(shard_words, total // most_shards + 1)
     plan_type = T.StructType([
         T.StructField("source", rows.schema["source"].dataType), T.StructField("source_size", T.LongType()),
@@ -119,18 +122,18 @@ def mix_sources(
         for r in dealt.groupBy("source", "shard").agg(F.sum("size").alias("words")).collect()
     ]
     shards.sort(key=lambda s: (s[0] is None, s[0] or "", s[1]))
-    room = [math.floor(most * words / BLOCK_WORDS) for *_, words in shards]
+    room = [math.floor(most * words / block) for *_, words in shards]
     members: dict[str | None, list[int]] = {}
     for i, (source, *_) in enumerate(shards):
         members.setdefault(source, []).append(i)
     of_source = sainte_lague(
-        targets, round(sum(targets) / BLOCK_WORDS), [sum(room[i] for i in members[r["source"]]) for r in found]
+        targets, round(sum(targets) / block), [sum(room[i] for i in members[r["source"]]) for r in found]
     )
     quotas = []
     for r, blocks in zip(found, of_source):
         own = members[r["source"]]
         given = sainte_lague([shards[i][2] for i in own], blocks, [room[i] for i in own])
-        quotas += [(*shards[i], q * BLOCK_WORDS) for i, q in zip(own, given)]
+        quotas += [(*shards[i], q * block) for i, q in zip(own, given)]
     quota_type = T.StructType([
         T.StructField("source", rows.schema["source"].dataType), T.StructField("shard", T.IntegerType()),
         T.StructField("shard_size", T.LongType()), T.StructField("quota", T.LongType()),

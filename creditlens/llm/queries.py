@@ -132,7 +132,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @F.pandas_udf(
-    T.StructType().add("turns_sha256", T.StringType()).add("loss_chars", T.LongType())
+    T.StructType().add("n_turns", T.LongType()).add("turns_sha256", T.StringType()).add("loss_chars", T.LongType())
     .add("loss_sha256", T.StringType()).add("formatted_chars", T.LongType())
 )
 def _read_back(formatted: pd.Series, generated: pd.Series) -> pd.DataFrame:
@@ -141,16 +141,16 @@ def _read_back(formatted: pd.Series, generated: pd.Series) -> pd.DataFrame:
 
     rows = []
     for text, spans in zip(formatted, generated):
-        turns = "".join(f"{role}\n{said}\n" for role, said in chat.read_turns(text))
+        turns = [f"{role}\n{said}\n" for role, said in chat.read_turns(text)]
         learnt = "".join(chat.unescape(text[s["start"] : s["end"]]) for s in spans)
-        rows.append((digest(turns), len(learnt), digest(learnt), len(text)))
-    return pd.DataFrame(rows, columns=["turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
+        rows.append((len(turns), digest("".join(turns)), len(learnt), digest(learnt), len(text)))
+    return pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Conversations formatted for training, described by what can be read back from the result."""
     formatted = chat.format_conversations(turns)
-    return formatted.select("conv_id", "n_turns", _read_back("formatted", "generated").alias("r")).select("conv_id", "n_turns", "r.*")
+    return formatted.select("conv_id", _read_back("formatted", "generated").alias("r")).select("conv_id", "r.*")
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Patterns find assigned passwords and tokens, cloud access keys, long hex strings
 any long mixed string.  A published example key is copied all over a corpus; a real credential
 stays with its owner.  So the hash of every found value is counted over the whole corpus: in how
 many repositories and with how many owners it occurs.  Loose finds are reported only if they
-belong to few owners.
+belong to few of both and do not read like words.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ _PATTERNS = (
     ("mixed", r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])[A-Za-z0-9_-]{24,}", 0, 24),
 )
 KINDS = tuple(kind for kind, *_ in _PATTERNS)
+#: What words in names and addresses look like, and the share of a loose find that they may take up.
+_WORD_LIKE, _MOST_WORDS = r"[A-Z]?[a-z]{3,}|[A-Z]{4,}", 0.45
 #: These kinds are always reported, whoever owns the value.
 CERTAIN_KINDS = KINDS[:3]
 
@@ -55,23 +57,30 @@ def _spans(text: Column, rank: int, pattern: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), F.filter(placed, lambda s: F.length(s["value"]) >= least)).otherwise(none)
 
 
+def _looks_random(value: Column) -> Column:
+    """Whether little of a string is made of word-like runs of letters."""
+    return F.length(F.regexp_replace(value, _WORD_LIKE, "")) > (1 - _MOST_WORDS) * F.length(value)
+
+
 def find_secrets(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str = "doc_id", owner: str = "source",
-    most_owners: int = 2,
+    docs: DataFrame, key: str = "doc_id", text: str = "text", repository: str | None = None, owner: str = "source",
+    most_owners: int = 2, most_repositories: int = 50,
 ) -> DataFrame:
     """All secrets of the corpus, one row per place.
 
     Columns: the key, ``kind``, ``start`` and ``end`` (code points, end exclusive), ``value_hash``,
     ``repositories`` and ``owners`` (how many distinct ones hold the value) and ``owned`` (at most
-    ``most_owners`` owners).  A null owner or repository counts as one of its own.  Places of the
+    ``most_owners`` and ``most_repositories``).  Without a column for repositories, each text is one, so
+    copies of a document do not turn its credentials into examples.  A null owner or repository
+    counts as one of its own.  Places of the
     loose kind are left out where widely copied, or where they overlap a certain one.  Repeated
     rows of a document count once.  A null text holds nothing.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     by_kind = [_spans(body, rank, *rest) for rank, (_, *rest) in enumerate(_PATTERNS)]
-    certain, loose = F.concat(*by_kind[:-1]), by_kind[-1]
+    certain, loose = F.concat(*by_kind[:-1]), F.filter(by_kind[-1], lambda s: _looks_random(s["value"]))
     read = docs.select(
-        F.col(key).alias("key"), F.col(repository).alias("repository"), F.col(owner).alias("owner"),
+        F.col(key).alias("key"), (F.col(repository) if repository else F.xxhash64(body)).alias("repository"), F.col(owner).alias("owner"),
         certain.alias("certain"), loose.alias("loose"),
     )
     apart = F.filter("loose", lambda s: ~F.exists("certain", lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
@@ -88,7 +97,7 @@ def find_secrets(
     return (
         places.select("key", "rank", "start", "end", "value_hash").distinct()
         .join(repositories, "value_hash").join(owners, "value_hash")
-        .withColumn("owned", F.col("owners") <= most_owners)
+        .withColumn("owned", (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
         .where((F.col("rank") < len(CERTAIN_KINDS)) | F.col("owned"))
         .select(
             F.col("key").alias(key), F.get(kinds, F.col("rank")).alias("kind"), "start", "end", "value_hash",

@@ -38,6 +38,15 @@ def test_mix_reaches_its_targets_again_and_again(spark):
     assert mixing.mix_sources(sizes.where("doc_id < 0"), lambda i: 1.0).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    # One source of 100,000 words and forty of 1 to 40 words each.
+    rows = [(0, "big", 100_000)] + [(n, f"s{n:02}", n) for n in range(1, 41)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long"), lambda i: 3.0 - i % 3).collect()
+    assert len(mixed) == 41
+    for r in mixed:
+        assert abs(r["taken"] - r["target"]) <= max(1, 0.04 * r["target"]) and r["taken"] <= 2 * r["size"]
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     rows = spark.range(20000).withColumn("key", F.when(F.col("id") > 0, F.col("id")))
     old, new = {0: 1.0, 1: 1.0, 2: 2.0}, {0: 1.0, 1: 1.0, 2: 2.0, 3: 1.0}
