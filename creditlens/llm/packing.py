@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -91,6 +92,12 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process.  Spark runs one task after another in it, so they share what it remembers."""
+    return WordTokenizer(definition)
+
+
 def pack_pieces(pieces: list[tuple], window: int) -> tuple[list[list[tuple]], list[tuple]]:
     """Pack pieces ``(ids, start, *rest)`` into windows; returns full windows and what is left.
 
@@ -160,7 +167,7 @@ def pack_documents(
     key_type = docs.schema[key].dataType.simpleString()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, carried, number = WordTokenizer(definition), [], TaskContext.get().partitionId() << 33
+        tokenizer, carried, number = shared_tokenizer(definition), [], TaskContext.get().partitionId() << 33
 
         def rows(windows: list[list[tuple]]) -> pd.DataFrame:
             nonlocal number
