@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from creditlens.llm import mixing, near_duplicates, packing, quality, secrets
 from creditlens.llm.queries import source_weight, tokenizer_file
-from creditlens.llm.text import WORD
-from creditlens.sources.storage import cut_lineage, store_location
+from creditlens.llm.text import WORD, let
+from creditlens.sources.storage import store_location
 from creditlens.sources.tables import table_path
 
 
@@ -20,10 +20,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Null and empty texts have no words and go.  Each row is judged by its own text, so repeated rows
     stay or go together.
     """
-    signals = cut_lineage(docs.select(F.struct("*").alias("doc"), quality.quality_signals(F.col("text")).alias("s")))
-    undecided, votes = ~quality.fails_basic_rules(F.col("s")), quality.rule_votes(F.col("s"))
-    model = quality.fit_label_model(signals.select(undecided.alias("undecided"), *[v.alias(r) for r, v in votes.items()]), list(votes))
-    return signals.where(undecided & (model.probability(votes) >= 0.5)).select("doc.*")
+    signals = quality.quality_signals(F.col("text"))
+    # The signals are worked out again for the decision: to store them with the texts would take more disk
+    # than the documents themselves.
+    votes = docs.select(signals.alias("s")).select(
+        (~quality.fails_basic_rules(F.col("s"))).alias("undecided"), *[v.alias(r) for r, v in quality.rule_votes(F.col("s")).items()]
+    )
+    model = quality.fit_label_model(votes, votes.columns[1:])
+    return docs.where(let(signals, lambda s: ~quality.fails_basic_rules(s) & (model.probability(quality.rule_votes(s)) >= 0.5)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
