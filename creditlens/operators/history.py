@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.schema import APPLICATION_COLUMNS
+from creditlens.operators.cleaning import all_present
+from creditlens.schema import APPLICATION_COLUMNS, REQUIRED_COLUMNS
 
 
 def version_history(applications: DataFrame) -> DataFrame:
@@ -73,3 +74,25 @@ def version_in_force(events: DataFrame, applications: DataFrame, at: str) -> Dat
         events.join(merged, ["ID", at], "left").join(versions, ["ID", "applied_at"], "left")
         .select(*[events[c] for c in events.columns], "applied_at", "__details.*")
     )
+
+
+def consolidate_versions(applications: DataFrame, intake_rows: DataFrame) -> DataFrame:
+    """One row per ID with the latest known value of every column, taken column by column.
+
+    Submitted rows count in order of ``applied_at`` and intake rows, by file name and line, after all of
+    them.  Of values submitted at the same time the greatest counts.  ``is_complete`` tells whether all
+    required fields are known, ``is_recovered`` whether no single version had them all.  Values are
+    reduced on the side of the scan, so an ID delivered very often is no hot key.
+    """
+    columns = [c for c in APPLICATION_COLUMNS if c != "ID"]
+    submitted = applications.select("ID", *columns, F.struct(
+        F.lit(False).alias("from_intake"), "applied_at", F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no")
+    ).alias("place"))
+    no_time = F.lit(None).cast("timestamp").alias("applied_at")
+    delivered = intake_rows.select("ID", *columns[:-1], no_time, F.struct(
+        F.lit(True).alias("from_intake"), no_time, "file_name", F.col("line_no").cast("bigint").alias("line_no")
+    ).alias("place"))
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("place", c)))[c].alias(c) for c in columns]
+    merged = submitted.unionByName(delivered).groupBy("ID").agg(*latest, F.max(all_present(REQUIRED_COLUMNS)).alias("__whole"))
+    complete = all_present(REQUIRED_COLUMNS)
+    return merged.select("ID", *columns, complete.alias("is_complete"), (complete & ~F.col("__whole")).alias("is_recovered"))

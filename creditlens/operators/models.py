@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,7 +75,7 @@ def risk_pipeline(
         )
     )
     stages.append(
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001, elasticNetParam=0.0)
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001, elasticNetParam=0.0)
     )
     return Pipeline(stages=stages)
 
@@ -105,10 +105,52 @@ def _fit_persisted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
         rows.unpersist()
 
 
+def _default_probability() -> Column:
+    """Probability of default from the log-odds; the model's own is 1 less its opposite, which blurs small ones."""
+    return 1 / (1 + F.exp(-vector_to_array("rawPrediction").getItem(1)))
+
+
 def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("ID",)) -> DataFrame:
     """``keep`` columns plus ``default_probability``, the model's probability of default."""
     scored = model.transform(model_inputs(df))
-    return scored.select(*keep, vector_to_array("probability").getItem(1).alias("default_probability"))
+    return scored.select(*keep, _default_probability().alias("default_probability"))
+
+
+def explain_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Shapley values of the model's features: what each adds to the log-odds of each loan's default.
+
+    One row per loan and application column the model reads: ``ID``, ``feature``, ``contribution``,
+    ``base_log_odds`` (the mean log-odds of all rows) and ``default_probability``.  A loan's contributions
+    and the base add up to its own log-odds.
+
+    The log-odds are a sum of one term per column, so the mean over all orders in which columns can
+    become known is the column's own term less its mean over all rows; no orders are tried.
+    """
+    scaler, regression = model.stages[2], model.stages[-1]
+    weights = [float(w) for w in regression.coefficients]
+    n = len(MODEL_NUMERIC)
+    terms = []
+    for i, c in enumerate(MODEL_NUMERIC):
+        deviation = float(scaler.std[i])
+        slope = weights[i] / deviation if deviation else 0.0
+        terms.append((F.col(f"__imp_{c}") - float(scaler.mean[i])) * slope + F.col(f"__miss_{c}") * weights[n + i])
+    rows = model.transform(model_inputs(df))
+    # One folded constant instead of thousands of single ones.
+    of_slot = F.split(F.lit(",".join(map(repr, weights[2 * n :]))), ",").cast("array<double>")
+    for c in MODEL_CATEGORIES:
+        # Hashed alone, a category's vector has one entry, in the slot it also takes among the others.
+        rows = FeatureHasher(inputCols=[f"__cat_{c}"], outputCol=f"__slot_{c}", numFeatures=CATEGORY_FEATURES).transform(rows)
+        terms.append(F.get(of_slot, F.get(F.unwrap_udt(f"__slot_{c}")["indices"], F.lit(0))))
+    features = [*MODEL_NUMERIC, *MODEL_CATEGORIES]
+    explained = rows.select(
+        "ID", _default_probability().alias("default_probability"),
+        *[term.alias(f) for f, term in zip(features, terms)],
+    )
+    means = [m or 0.0 for m in explained.agg(*[F.avg(f) for f in features]).first()]
+    parts = [F.struct(F.lit(f).alias("feature"), (F.col(f) - m).alias("contribution")) for f, m in zip(features, means)]
+    return explained.select("ID", "default_probability", F.inline(F.array(*parts))).select(
+        "ID", "feature", "contribution", F.lit(regression.intercept + sum(means)).alias("base_log_odds"), "default_probability"
+    )
 
 
 def score_quality(scored: DataFrame, label: str = "IsDefault", prob: str = "default_probability") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.functions.bands import month_start
 from creditlens.operators.cleaning import latest_per_key
 
 
@@ -134,3 +135,41 @@ def first_default_time(updates: DataFrame) -> DataFrame:
         .groupBy("ID")
         .agg(F.min("observed_at").alias("default_at"))
     )
+
+
+def non_performing_movements(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per month, how many ``loans`` (and how much money) were non-performing, became so and recovered.
+
+    A loan is non-performing while its latest known outcome is a default, and performs before its first.
+    Changes that cancel within a month do not show.  Months run from the first to the last outcome of
+    any of the loans.  Updates are reduced to one outcome per loan and month before loans are joined.
+    """
+    month_ends = updates.where(F.col("IsDefault").isNotNull()).groupBy("ID", month_start("observed_at").alias("month")).agg(
+        (F.max_by("IsDefault", F.struct("observed_at", "update_id")) == 1).cast("int").alias("bad")
+    )
+    before = F.coalesce(F.lag("bad").over(Window.partitionBy("ID").orderBy("month")), F.lit(0))
+    moves = month_ends.withColumn("move", F.col("bad") - before).join(loans.select("ID", "Credit_Amount"), "ID")
+    zero = F.lit(0).cast("decimal(28,2)")
+    per_month = moves.groupBy("month").agg(*[
+        column
+        for name, way in (("newly_defaulted", 1), ("cured", -1))
+        for column in (
+            F.count_if(F.col("move") == way).alias(f"{name}_loans"),
+            F.coalesce(F.sum(F.when(F.col("move") == way, F.col("Credit_Amount"))), zero).alias(f"{name}_amount"),
+        )
+    ])
+    calendar = per_month.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL").select(
+        F.explode(F.expr("sequence(first, last, interval 1 month)")).alias("month")
+    )
+    complete = calendar.join(per_month, "month", "left").na.fill(0)
+    # One row per month of the feed's history.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for unit in ("loans", "amount"):
+        new, cured = F.col(f"newly_defaulted_{unit}"), F.col(f"cured_{unit}")
+        complete = complete.withColumn(f"closing_{unit}", F.sum(new - cured).over(so_far)).withColumn(
+            f"opening_{unit}", F.col(f"closing_{unit}") - new + cured
+        )
+    return complete.select(
+        "month", "opening_loans", F.col("newly_defaulted_loans").alias("newly_defaulted"), F.col("cured_loans").alias("cured"), "closing_loans",
+        *[F.col(f"{c}_amount").cast("double").alias(f"{c}_amount") for c in ("opening", "newly_defaulted", "cured", "closing")],
+    )

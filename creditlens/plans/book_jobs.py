@@ -4,24 +4,23 @@ files and outcomes, the named catalog tables, and scores for newly arrived appli
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions.bands import month_start, whole_years
 from creditlens.functions.rates import half_up_percent
 from creditlens.operators.cleaning import clean_loans, latest_per_key, require_complete
-from creditlens.operators.history import merge_into_history, version_history, version_in_force
+from creditlens.operators.history import consolidate_versions, merge_into_history, version_history, version_in_force
 from creditlens.operators.linkage import link_borrowers
 from creditlens.operators.models import score
 from creditlens.operators.outcomes import distinct_messages
 from creditlens.plans.cleaning_jobs import clean_loan_applications, dedup_applications
 from creditlens.plans.intake_jobs import ingest_application_files
-from creditlens.plans.model_jobs import train_and_store_risk_model
+from creditlens.plans.model_jobs import stored_risk_model
 from creditlens.plans.outcome_jobs import merge_latest_outcomes
 from creditlens.schema import APPLICATION_COLUMNS, ATTRIBUTE_COLUMNS
 from creditlens.sources.sinks import newest_version, store_table
-from creditlens.sources.storage import file_system, store_location
+from creditlens.sources.storage import store_location
 from creditlens.sources.tables import read_applications, read_default_updates, require_valid_schema
 
 
@@ -66,6 +65,15 @@ def refresh_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_table(book, store_location(spark, data_dir, "loan_book"))
 
 
+def consolidate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application with its missing fields filled from its other deliveries, stored as a table.
+
+    It recovers applications that cleaning drops because no single delivery is complete.
+    """
+    merged = consolidate_versions(read_applications(spark, data_dir), ingest_application_files(spark, data_dir))
+    return store_table(merged, store_location(spark, data_dir, "consolidated_applications"))
+
+
 def save_named_table(df: DataFrame, name: str, target: str) -> None:
     """Store ``df`` as the next version at ``target`` and let the catalog table ``name`` show it.
 
@@ -102,10 +110,7 @@ def score_intake_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is trained and stored only if there is none yet.
     """
-    path = store_location(spark, data_dir, "models/default_risk")
-    files, stored = file_system(spark, f"{path}/metadata/_SUCCESS")
-    model = PipelineModel.load(path) if files.exists(stored) else train_and_store_risk_model(spark, data_dir)[0]
-    scores = score(model, ingest_application_files(spark, data_dir), keep=("file_name", "line_no", "ID"))
+    scores = score(stored_risk_model(spark, data_dir), ingest_application_files(spark, data_dir), keep=("file_name", "line_no", "ID"))
     return store_table(scores, store_location(spark, data_dir, "intake_scores"))
 
 

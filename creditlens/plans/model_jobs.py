@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.rates import half_up_percent
 from creditlens.operators.models import (
+    explain_scores,
     fine_bins,
     fit_risk_model,
     kmeans_segments,
@@ -24,7 +25,7 @@ from creditlens.operators.models import (
 from creditlens.plans.cleaning_jobs import clean_frame
 from creditlens.schema import CATEGORY_COLUMNS, NUMERIC_FEATURES
 from creditlens.sources.sinks import store_table
-from creditlens.sources.storage import store_location
+from creditlens.sources.storage import file_system, store_location
 
 HOLDOUT_MODULUS = 5
 
@@ -54,6 +55,19 @@ def train_and_store_risk_model(
     return PipelineModel.load(path), path
 
 
+def stored_risk_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The stored default-risk model, trained and stored first only if there is none."""
+    path = store_location(spark, data_dir, "models/default_risk")
+    files, finished = file_system(spark, f"{path}/metadata/_SUCCESS")
+    return PipelineModel.load(path) if files.exists(finished) else train_and_store_risk_model(spark, data_dir)[0]
+
+
+def explain_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each borrower feature raised or lowered the default score of each clean loan."""
+    explained = explain_scores(stored_risk_model(spark, data_dir), clean_frame(spark, data_dir))
+    return store_table(explained, store_location(spark, data_dir, "score_explanations"))
+
+
 def default_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default probability of every clean loan from a stored logistic-regression model."""
     # Training and scoring both read the clean table: keep it for the job so the

@@ -14,6 +14,7 @@ from creditlens.operators.outcomes import (
     distinct_messages,
     first_default_time,
     latest_outcomes,
+    non_performing_movements,
     outcome_history,
     outcome_transitions,
 )
@@ -42,6 +43,11 @@ def outcome_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_transitions(read_default_updates(spark, data_dir))
 
 
+def npl_movement_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly statement of the non-performing book: opening balance, new defaults, cures, closing balance."""
+    return non_performing_movements(clean_frame(spark, data_dir), read_default_updates(spark, data_dir)).orderBy("month")
+
+
 def merge_latest_outcomes(clean: DataFrame, updates: DataFrame) -> DataFrame:
     """The clean rows with ``IsDefault`` replaced by the latest known outcome, where there is one.
 
@@ -295,3 +301,18 @@ SELECT cohort_month, months_on_book, CAST(whole AS DOUBLE) AS credit_amount, CAS
        END AS cum_default_rate
 FROM s ORDER BY 1, 2
 """
+
+# The outcome each loan had at the end of every month is looked up anew among all earlier updates.
+NPL_MOVEMENT_STATEMENT_SQL = f"""
+WITH u AS (SELECT d.*, CAST(c.Credit_Amount AS DECIMAL(28,2)) AS amount FROM default_updates d JOIN {_CLEAN} c ON c.ID = d.ID WHERE d.IsDefault IS NOT NULL),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(observed_at AT TIME ZONE 'UTC')),
+                                         date_trunc('month', max(observed_at AT TIME ZONE 'UTC')), INTERVAL 1 MONTH)) AS DATE) AS month FROM u),
+s AS (SELECT month, ID, any_value(amount) AS amount,
+             coalesce(arg_max(IsDefault, (observed_at, update_id)) FILTER (observed_at AT TIME ZONE 'UTC' < month) = 1, false) AS o,
+             coalesce(arg_max(IsDefault, (observed_at, update_id)) FILTER (observed_at AT TIME ZONE 'UTC' < month + INTERVAL 1 MONTH) = 1, false) AS c
+      FROM m CROSS JOIN u GROUP BY month, ID)
+SELECT month, count(*) FILTER (o), count(*) FILTER (c AND NOT o), count(*) FILTER (o AND NOT c), count(*) FILTER (c),
+       CAST(coalesce(sum(amount) FILTER (o), 0) AS DOUBLE), CAST(coalesce(sum(amount) FILTER (c AND NOT o), 0) AS DOUBLE),
+       CAST(coalesce(sum(amount) FILTER (o AND NOT c), 0) AS DOUBLE), CAST(coalesce(sum(amount) FILTER (c), 0) AS DOUBLE)
+FROM s GROUP BY month ORDER BY month
+"""

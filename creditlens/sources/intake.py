@@ -136,6 +136,11 @@ def typed_value(cell: Column, name: str) -> Column:
     return cell
 
 
+def line_id(line: str) -> Column:
+    """The ID in the first field of a CSV line, well-formed otherwise or not; null without a whole number there."""
+    return typed_value(_cell(F.get(split_fields(without_cr(F.col(line))), F.lit(0))), "ID")
+
+
 def parse_intake(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Every line with its kind, and for data lines the typed row or the quarantine reason.
 

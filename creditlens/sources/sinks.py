@@ -42,6 +42,11 @@ def newest_version(spark: SparkSession, target: str) -> str:
     return f"{target}/version={max(finished)}"
 
 
+def has_stored(spark: SparkSession, target: str) -> bool:
+    """Whether a version of the table at ``target`` was written to its end."""
+    return any(_versions(spark, target).values())
+
+
 def read_stored(spark: SparkSession, target: str) -> DataFrame:
     """The newest finished version of a stored table."""
     return spark.read.parquet(newest_version(spark, target))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from creditlens.plans import cleaning_jobs as C
 from creditlens.plans import intake_jobs as I
 from creditlens.plans import segment_jobs as S
 from creditlens.schema import APPLICATION_COLUMNS
-from creditlens.sources.tables import read_default_updates
+from creditlens.sources.tables import read_applications, read_default_updates
 from creditlens.streaming import jobs as J
 from helpers import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -37,6 +38,29 @@ def test_refreshed_book_takes_intake_rows_then_outcomes(spark, odd_dir):
     assert {k: repr(v) for k, v in book.items()} == {k: repr({c: v[c] for c in book[k]}) for k, v in expected.items()}
 
 
+def test_missing_fields_are_filled_from_other_deliveries(spark, odd_dir):
+    needed = ("Credit_Amount", "Loan_Annuity", "Client_Occupation", "Type_Organization", "Social_Circle_Default")
+    versions = [((0, r["applied_at"], "", 0), r.asDict()) for r in read_applications(spark, odd_dir).collect()]
+    versions += [((1, dt.datetime.min, r["file_name"], r["line_no"]), r.asDict()) for r in I.ingest_application_files(spark, odd_dir).collect()]
+    latest, whole = {}, set()
+    for place, row in versions:
+        known = latest.setdefault(row["ID"], {})
+        if all(row[c] is not None for c in needed):
+            whole.add(row["ID"])
+        for c in APPLICATION_COLUMNS[1:]:
+            if row.get(c) is not None:
+                # NaN is above all numbers.
+                value = row[c].encode() if isinstance(row[c], str) else (row[c] != row[c], 0 if row[c] != row[c] else row[c])
+                known[c] = max(known.get(c, ((-1,), None, None)), (place, value, row[c]), key=lambda k: k[:2])
+    merged = {r["ID"]: r.asDict() for r in B.consolidate_applications(spark, odd_dir).collect()}
+    assert merged.keys() == latest.keys()
+    for key, row in merged.items():
+        complete = all(c in latest[key] for c in needed)
+        expected = {c: latest[key].get(c, (None,))[-1] for c in APPLICATION_COLUMNS[1:]}
+        assert repr(row) == repr({"ID": key} | expected | {"is_complete": complete, "is_recovered": complete and key not in whole})
+    assert any(r["is_recovered"] for r in merged.values())
+
+
 def test_catalog_report_counts_every_clean_loan_and_can_be_rebuilt(spark, odd_dir):
     first = B.build_risk_catalog(spark, odd_dir, "test_risk_")
     rows = spark_rows(first)

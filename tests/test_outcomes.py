@@ -15,6 +15,7 @@ CASES = [
     (O.outcome_update_lag_by_source, O.OUTCOME_UPDATE_LAG_BY_SOURCE_SQL, True),
     (O.outcome_update_reconciliation, O.OUTCOME_UPDATE_RECONCILIATION_SQL, True),
     (O.money_weighted_vintage_curves, O.MONEY_WEIGHTED_VINTAGE_CURVES_SQL, True),
+    (O.npl_movement_statement, O.NPL_MOVEMENT_STATEMENT_SQL, True),
     (O.vintage_default_curves, O.VINTAGE_DEFAULT_CURVES_SQL, True),
 ]
 
