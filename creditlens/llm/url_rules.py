@@ -50,7 +50,11 @@ def _with_open_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def match_url_rules(urls: DataFrame, rules: DataFrame, keys: list[str], url: str = "url", salts: int = 64) -> DataFrame:
+#: Hosts with rules are joined by broadcast up to this many, and by a shuffle beyond.
+MOST_BROADCAST_HOSTS = 100_000
+
+
+def match_url_rules(urls: DataFrame, rules: DataFrame, keys: list[str], url: str = "url", sweep_rows: int = 1_000_000) -> DataFrame:
     """For each row of ``urls``: ``keys``, ``url``, ``host``, ``path`` and the longest fitting rule.
 
     ``rules`` has ``host``, ``path`` (empty or starting with ``/``) and ``verdict``.  ``rule`` and
@@ -58,34 +62,50 @@ def match_url_rules(urls: DataFrame, rules: DataFrame, keys: list[str], url: str
     with the longer host, then the greater text, then the greater verdict.  Repeated rows come
     back as often as they went in.
 
-    A URL is looked up once for its host and once for each parent domain.  The URLs of one host
-    are dealt over ``salts`` sweeps, each with a copy of that host's rules, so that a host with
-    a large share of all URLs is no hot key.
+    A URL is looked up once for each of its domains that has rules, so hosts of very many labels cost
+    no more than others.  The URLs of one domain are dealt over as many sweeps as their number asks
+    for, each with a copy of that domain's rules: at most ``sweep_rows`` URLs on average, and no more
+    than a quarter of an even share of a shuffle partition.
     """
     rows = urls.select(*keys, F.col(url).alias("url")).select(
         *keys, "url", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path")
     )
-    labels = F.split("host", r"\.")
+    stacks = _with_open_rules(rules)
+    n_hosts, depth = stacks.agg(F.count_distinct("host_key"), F.max(F.size(F.split("host_key", r"\.")))).first()
+    labels = F.reverse(F.split("host", r"\."))
     domains = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda n: _reversed_host(F.slice(labels, n, F.size(labels) - n + 1))
+        F.sequence(F.lit(1), F.least(F.size(labels), F.lit(depth or 1))), lambda n: F.array_join(F.slice(labels, 1, n), ".")
+    )
+    partitions = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_sweep = max(1, min(sweep_rows, urls.count() // (4 * partitions)))
+    ruled = stacks.select("host_key").distinct()
+    sweeps = (
+        rows.select(F.explode(domains).alias("host_key"))
+        .join(F.broadcast(ruled) if n_hosts <= MOST_BROADCAST_HOSTS else ruled, "host_key")
+        .groupBy("host_key").agg(F.ceil(F.count(F.lit(1)) / per_sweep).alias("sweeps"))
     )
-    lookups = rows.select("*", F.posexplode(domains).alias("parents", "host_key")).withColumn(
-        "salt", F.pmod(F.xxhash64(*keys, "url"), F.lit(salts)).cast("int")
+    spread = F.xxhash64(*keys, "url")
+    # The first lookup of a URL stays even without rules, to keep the row; it needs no sweep with others.
+    lookups = (
+        rows.select("*", F.posexplode(domains).alias("nth", "host_key"))
+        .join(F.broadcast(sweeps) if n_hosts <= MOST_BROADCAST_HOSTS else sweeps, "host_key", "left")
+        .where(F.col("sweeps").isNotNull() | (F.col("nth") == 0))
+        .withColumn("salt", F.coalesce(F.pmod(spread, F.col("sweeps")), spread)).drop("sweeps")
     )
-    stacks = _with_open_rules(rules).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = stacks.join(sweeps, "host_key").withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("sweeps") - 1))).drop("sweeps")
     sweep = (
-        Window.partitionBy("host_key", "salt").orderBy("path", F.col("parents").isNotNull())
+        Window.partitionBy("host_key", "salt").orderBy("path", F.col("nth").isNotNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     swept = (
-        lookups.unionByName(stacks, allowMissingColumns=True)
+        lookups.unionByName(dealt, allowMissingColumns=True)
         .withColumn("open", F.last("open", ignorenulls=True).over(sweep))
-        .where(F.col("parents").isNotNull())
+        .where(F.col("nth").isNotNull())
     )
     fitting = F.array_max(F.filter("open", lambda r: F.col("path").startswith(r["path"])))
     return (
         swept.groupBy(*keys, "url", "host", "path")
-        .agg(F.max(fitting).alias("best"), F.count_if(F.col("parents") == 0).cast("int").alias("copies"))
+        .agg(F.max(fitting).alias("best"), F.count_if(F.col("nth") == 0).cast("int").alias("copies"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
         .select(*keys, "url", "host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
     )

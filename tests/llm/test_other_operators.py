@@ -110,6 +110,7 @@ def test_url_rules_match_a_plain_search(spark):
     urls = [
         "http://example.com/en/us/x?y", "https://WWW.example.com/en/", "http://a.b.example.com/english#z", "http://example.com",
         "http://badexample.com/en/", "ftp://x.net", "http://net/", "no url", None, "", "http:///en/", "http://example.com./en/", "://com/://net/",
+        "http://" + "a." * 20_000 + "example.com/en/us/", "http://" + "." * 20_000, "http://net/" + "y/" * 20_000,
     ]
     pages = spark.createDataFrame([(i, u, 0) for i, u in enumerate(urls + urls[:2])] + [(0, urls[0], 0)], "page_id long, url string, salt int")
     rows = url_rules.match_url_rules(pages, spark.createDataFrame(rules, "host string, path string, verdict string"), ["page_id"]).collect()
@@ -121,3 +122,11 @@ def test_url_rules_match_a_plain_search(spark):
         fits = [(len(h + p), len(h), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
         assert (r.host, r.path) == (host, path)
         assert (r.rule, r.verdict) == (max(fits)[2:] if fits else (None, None)), r.url
+
+
+def test_urls_without_rules_or_rows_are_left_alone(spark):
+    no_rules = spark.createDataFrame([], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(1, "http://example.com/")], "page_id long, url string")
+    assert [tuple(r) for r in url_rules.match_url_rules(pages, no_rules, ["page_id"]).collect()] == [(1, "http://example.com/", "example.com", "/", None, None)]
+    rules = spark.createDataFrame([("com", "/", "allow")], no_rules.schema)
+    assert url_rules.match_url_rules(pages.limit(0), rules, ["page_id"]).isEmpty()
