@@ -35,11 +35,13 @@ def withhold_rare_values(rows: DataFrame, columns: Sequence[str], least: int = 1
     values among those that enough rows could take, and of these the most common; forms that enough rows
     took are settled.  All candidates of the foremost form take it, so that each round settles some.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = cut_lineage(rows.groupBy(F.struct(*columns).alias("own")).agg(F.count(F.lit(1)).alias("rows")))
     settled = counted.where(F.col("rows") >= least).select("own", "rows", F.col("own").alias("shown"))
     rare = counted.where(F.col("rows") < least)
     while True:
-        forms = rare.select("own", "rows", F.inline(_partly_withheld(columns)))
+        # A combination has up to 2 ** len(columns) forms, so few bytes here are much work: they are dealt out evenly.
+        forms = rare.repartition(partitions, "own").select("own", "rows", F.inline(_partly_withheld(columns)))
         possible = (
             forms.select("shown", "rows").unionByName(settled.select("shown", "rows"))
             .groupBy("shown").agg(F.sum("rows").alias("support")).where(F.col("support") >= least)
