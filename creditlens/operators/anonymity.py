@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.sources.storage import cut_lineage
@@ -34,31 +34,33 @@ def withhold_rare_values(rows: DataFrame, columns: Sequence[str], least: int = 1
     columns' values allow, are worked on.  In each round every rare one takes the form that keeps most
     values among those that enough rows could take, and of these the most common; forms that enough rows
     took are settled.  All candidates of the foremost form take it, so that each round settles some.
+
+    Forms are dealt out once a round, to be counted and taken where they lie.  None are broadcast, and of the
+    settled ones a round only reads how many rows show each form, so later rounds ask no more of the driver.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = cut_lineage(rows.groupBy(F.struct(*columns).alias("own")).agg(F.count(F.lit(1)).alias("rows")))
     settled = counted.where(F.col("rows") >= least).select("own", "rows", F.col("own").alias("shown"))
     rare = counted.where(F.col("rows") < least)
+    support = counted.where(F.col("rows") >= least).select(F.col("own").alias("shown"), "rows")
     while True:
         # A combination has up to 2 ** len(columns) forms, so few bytes here are much work: they are dealt out evenly.
         forms = rare.repartition(partitions, "own").select("own", "rows", F.inline(_partly_withheld(columns)))
-        possible = (
-            forms.select("shown", "rows").unionByName(settled.select("shown", "rows"))
-            .groupBy("shown").agg(F.sum("rows").alias("support")).where(F.col("support") >= least)
-        )
+        possible = forms.unionByName(support, allowMissingColumns=True).withColumn("support", F.sum("rows").over(Window.partitionBy("shown")))
         taken = cut_lineage(
-            forms.join(possible, "shown").groupBy("own", "rows")
+            possible.where((F.col("support") >= least) & F.col("own").isNotNull()).groupBy("own", "rows")
             .agg(F.max(F.struct("kept", "support", "shown")).alias("best")).select("own", "rows", "best.shown")
         )
         if taken.isEmpty():
             break
         common = (
-            taken.unionByName(settled.select(*taken.columns)).groupBy("shown")
+            taken.select("shown", "rows").unionByName(support).groupBy("shown")
             .agg(F.sum("rows").alias("support")).where(F.col("support") >= least).select("shown")
         )
-        fresh = cut_lineage(taken.join(common, "shown", "left_semi"))
+        fresh = cut_lineage(taken.join(common.hint("merge"), "shown", "left_semi"))
         settled = settled.unionByName(fresh)
-        rare = cut_lineage(rare.join(fresh.select("own"), "own", "left_anti"))
+        support = cut_lineage(support.unionByName(fresh.select("shown", "rows")).groupBy("shown").agg(F.sum("rows").alias("rows")))
+        rare = cut_lineage(rare.join(fresh.select("own").hint("merge"), "own", "left_anti"))
     # Fewer rows than ``least`` may be left.  They show nothing, and the smallest settled group joins them.
     nothing = F.struct(*[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in columns])
     if not rare.isEmpty():

@@ -7,13 +7,14 @@ from collections import Counter
 
 import pytest
 
+from creditlens.operators import anonymity
 from creditlens.operators.anonymity import withhold_rare_values
 from creditlens.plans import cleaning_jobs as C
 from creditlens.plans import model_jobs as M
 from creditlens.plans import privacy_jobs as P
 from creditlens.sources.intake import line_id
 from creditlens.sources.sinks import read_stored
-from creditlens.sources.storage import store_location
+from creditlens.sources.storage import cut_lineage, store_location
 from creditlens.sources.tables import read_table
 
 
@@ -96,3 +97,16 @@ def test_contributions_add_up_and_follow_the_score(spark, small_dir):
         for r in score(model, same).collect():
             moved = loans[one["ID"]][feature] - loans[r["ID"]][feature]
             assert math.isclose(log_odds(r["default_probability"]) - log_odds(scores[r["ID"]]), moved, abs_tol=1e-6)
+
+
+def test_later_rounds_of_withholding_plan_no_more_than_the_first(spark, monkeypatch):
+    leaves = []
+
+    def recorded(df):
+        leaves.append(df._jdf.queryExecution().analyzed().collectLeaves().size())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(anonymity, "cut_lineage", recorded)
+    data = [(i % 2, i % 3, i % 5, i * i % 7, i * i % 11) for i in range(300)]
+    withhold_rare_values(spark.createDataFrame(data, "v int, w int, x int, y int, z int"), ["v", "w", "x", "y", "z"], 10)
+    assert len(leaves) >= 8 and max(leaves) <= 3
