@@ -13,7 +13,7 @@ from creditlens.operators.anonymity import withhold_rare_values
 from creditlens.plans.cleaning_jobs import CLEAN_TABLE, clean_loan_applications
 from creditlens.sources.intake import line_id
 from creditlens.sources.sinks import has_stored, read_stored, store_table
-from creditlens.sources.storage import store_location
+from creditlens.sources.storage import cut_lineage, store_location
 from creditlens.sources.tables import APPLICATIONS, DEFAULT_UPDATES, INTAKE_FILES, read_table, table_path
 
 #: Stored results with a row per borrower, by the names their jobs store them under.
@@ -32,13 +32,22 @@ def borrower_of(table: str) -> Column:
     return line_id("line") if table == INTAKE_FILES else F.col("ID")
 
 
-def _without(rows: DataFrame, borrower: Column, requests: DataFrame) -> DataFrame:
-    asked = requests.select(F.col("ID").alias("__asked")).distinct()
+#: Up to so many requested IDs (16 MB) go to every executor.  With more of them the tables are shuffled.
+SENT_REQUESTS = 2_000_000
+
+
+def _asked_ids(requests: DataFrame) -> DataFrame:
+    """The requested IDs once each, worked out once for all tables and sent to where the tables' rows are."""
+    asked = cut_lineage(requests.select(F.col("ID").alias("__asked")).where("__asked IS NOT NULL").distinct())
+    return F.broadcast(asked) if asked.count() <= SENT_REQUESTS else asked
+
+
+def _without(rows: DataFrame, borrower: Column, asked: DataFrame) -> DataFrame:
     return rows.join(asked, borrower == F.col("__asked"), "left_anti")
 
 
-def _require_erased(rows: DataFrame, borrower: Column, requests: DataFrame, name: str) -> None:
-    if not rows.join(requests.select(F.col("ID").alias("__asked")), borrower == F.col("__asked"), "left_semi").isEmpty():
+def _require_erased(rows: DataFrame, borrower: Column, asked: DataFrame, name: str) -> None:
+    if not rows.join(asked, borrower == F.col("__asked"), "left_semi").isEmpty():
         raise ErasureIncomplete(name)
 
 
@@ -53,19 +62,20 @@ def erase_borrowers(spark: SparkSession, data_dir: str, requests: DataFrame, tar
     folder and the older versions of stored results, once nothing reads them, completes the erasure.
     """
     target = target or store_location(spark, data_dir, f"erased/{uuid.uuid4().hex}")
+    asked = _asked_ids(requests)
     counts = []
     for table in (APPLICATIONS, INTAKE_FILES, DEFAULT_UPDATES):
         rows = read_table(spark, data_dir, table)
-        _without(rows, borrower_of(table), requests).write.parquet(table_path(target, table))
+        _without(rows, borrower_of(table), asked).write.parquet(table_path(target, table))
         left = read_table(spark, target, table)
-        _require_erased(left, borrower_of(table), requests, table)
+        _require_erased(left, borrower_of(table), asked, table)
         before, after = rows.count(), left.count()
         counts.append((table, before, before - after, after))
     quarantine = {"intake_quarantine": line_id("text")}
     for name, borrower in ({name: F.col("ID") for name in STORED_RESULTS} | quarantine).items():
         place = store_location(spark, data_dir, name)
         if has_stored(spark, place):
-            _require_erased(store_table(_without(read_stored(spark, place), borrower, requests), place), borrower, requests, name)
+            _require_erased(store_table(_without(read_stored(spark, place), borrower, asked), place), borrower, asked, name)
     return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_erased bigint, rows_left bigint")
 
 

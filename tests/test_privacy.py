@@ -13,7 +13,7 @@ from creditlens.plans import cleaning_jobs as C
 from creditlens.plans import model_jobs as M
 from creditlens.plans import privacy_jobs as P
 from creditlens.sources.intake import line_id
-from creditlens.sources.sinks import read_stored
+from creditlens.sources.sinks import read_stored, store_table
 from creditlens.sources.storage import cut_lineage, store_location
 from creditlens.sources.tables import read_table
 
@@ -110,3 +110,21 @@ def test_later_rounds_of_withholding_plan_no_more_than_the_first(spark, monkeypa
     data = [(i % 2, i % 3, i % 5, i * i % 7, i * i % 11) for i in range(300)]
     withhold_rare_values(spark.createDataFrame(data, "v int, w int, x int, y int, z int"), ["v", "w", "x", "y", "z"], 10)
     assert len(leaves) >= 8 and max(leaves) <= 3
+
+
+def test_stored_results_are_not_shuffled_to_erase_borrowers(spark, odd_dir, tmp_path, monkeypatch):
+    C.clean_loan_applications(spark, odd_dir)
+    plans = []
+
+    def recorded(df, target):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store_table(df, target)
+
+    monkeypatch.setattr(P, "store_table", recorded)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        P.erase_borrowers(spark, odd_dir, spark.createDataFrame([(1,), (2,)], "ID bigint"), os.path.join(tmp_path, "left"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans and not any("hashpartitioning" in plan for plan in plans)
