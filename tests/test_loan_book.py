@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
+from creditlens.operators.history import merge_into_history, version_history
 from creditlens.plans import book_jobs as B
 from creditlens.plans import cleaning_jobs as C
 from creditlens.plans import intake_jobs as I
@@ -101,3 +104,22 @@ def test_csv_folder_import_takes_only_new_files(spark, tmp_path):
     assert sorted((r["file_name"], r["ID"]) for r in rows.collect()) == [("a.csv", 7), ("b 1.csv", 9), ("b 1.csv", 9)]
     bad = spark.read.parquet(os.path.join(tmp_path, "table", "quarantine"))
     assert [(r["file_name"], r["text"], r["reason"]) for r in bad.select(F.col("*")).collect()] == [("a.csv", "8,0", "field_count")]
+
+
+def test_wide_rows_are_dealt_out_once_for_the_history(spark, odd_dir):
+    rows = read_applications(spark, odd_dir)
+    plan = version_history(rows)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("Client_Income" in k for k in keys)
+
+
+def test_other_ids_are_not_shuffled_when_a_batch_is_merged(spark, odd_dir, tmp_path):
+    rows = read_applications(spark, odd_dir).where("ID IS NOT NULL AND applied_at IS NOT NULL")
+    batch = rows.where("ID % 50 = 0")
+    version_history(rows.where("ID % 50 <> 0")).write.parquet(os.path.join(tmp_path, "history"))
+    history = spark.read.parquet(os.path.join(tmp_path, "history"))
+    merged = merge_into_history(history, batch)
+    assert Counter(map(repr, merged.collect())) == Counter(map(repr, version_history(rows).collect()))
+    branches = merged._jdf.queryExecution().optimizedPlan().children()
+    plan = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, branches.head()).queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
