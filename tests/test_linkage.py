@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 
 from creditlens.operators import linkage
+from creditlens.sources.storage import cut_lineage
 
 DATES = list(linkage.PERSONAL_DATES)
 LOANS = "ID long, applied_at timestamp, Age_Days int, ID_Days int, Registration_Days int, Phone_Change int, " + (
@@ -82,3 +83,19 @@ def test_model_learns_how_often_one_person_agrees():
     patterns, counts = np.unique(pairs, axis=0, return_counts=True)
     model = linkage.fit_match_model(patterns, counts.astype(float), chance, 40_000.0)
     assert np.allclose(model.same, same, atol=0.03) and abs(model.prior - 0.1) < 0.01
+
+
+def test_keys_of_loans_are_shuffled_once(spark, monkeypatch):
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(linkage, "cut_lineage", recorded)
+    rows, _ = _loans(random.Random(4), 40)
+    people = linkage.personal_traits(spark.createDataFrame(rows, LOANS))
+    pairs = {tuple(r) for r in linkage._meeting_pairs(people, DATES).collect()}
+    dates = {r["ID"]: r[1:5] for r in people.collect()}
+    agree = {(a, b) for a, b in combinations(sorted(dates), 2) if sum(x is not None and x == y for x, y in zip(dates[a], dates[b])) >= 2}
+    assert pairs == agree and len(plans) == 1 and plans[0].count("Exchange hashpartitioning") == 1
