@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from creditlens.llm import mixing, near_duplicates, packing, quality, secrets
 from creditlens.llm.queries import source_weight, tokenizer_file
 from creditlens.llm.text import WORD, let
-from creditlens.sources.storage import store_location
+from creditlens.sources.storage import cut_lineage, store_location
 from creditlens.sources.tables import table_path
 
 
@@ -36,8 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Documents without words are like no other and stay.  Of rows that repeat an id one stays.
     """
     groups = near_duplicates.near_duplicate_groups(docs, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    by_id = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.bool_or(F.expr("doc_id = component_id")).alias("kept"))
+    # Most documents come once and stay as they are: only the others are shuffled with their texts.
+    others = cut_lineage(by_id.where("n > 1 or not kept").select("doc_id", "kept"))
+    unclear, clear = near_duplicates.sift(docs.where("doc_id is not null"), "doc_id", others.select("doc_id"))
+    dropped = others.where("not kept").select("doc_id")
+    return clear.union(unclear.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*docs.columns))
 
 
 def _with_text(docs: DataFrame, text: Column) -> list[Column]:

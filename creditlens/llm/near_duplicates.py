@@ -100,14 +100,39 @@ def _full_sets(texts: pd.Series) -> pd.DataFrame:
 
 
 def _meeting_in_a_table(sets: DataFrame, n_bands: int) -> DataFrame:
-    """Ids of the sets that share the key of at least one table with another set."""
-    pairs = [(i, j) for i in range(n_bands) for j in range(n_bands)]
-    keys = F.array(*[F.xxhash64(F.lit(n), F.get("bands", F.lit(i)), F.get("bands", F.lit(n_bands + j))) for n, (i, j) in enumerate(pairs)])
-    keyed = sets.select("id", F.explode(keys).alias("key"))
+    """Ids of the sets that share the key of at least one table with another set.
+
+    Sets with the same key have both of its bands in common, so only bands of several sets are paired.
+    """
+    bands = sets.select("id", F.posexplode("bands").alias("at", "band")).select("id", "at", F.xxhash64("at", "band").alias("band"))
+    common = bands.groupBy("band").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("band")
+    left, right = [F.collect_list(F.when(side, F.col("band"))) for side in (F.col("at") < n_bands, F.col("at") >= n_bands)]
+    paired = bands.join(common, "band").groupBy("id").agg(left.alias("left"), right.alias("right"))
+    keys = F.flatten(F.transform("left", lambda a: F.transform("right", lambda b: F.xxhash64(a, b))))
+    keyed = paired.select("id", F.explode(keys).alias("key"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("key")
     return keyed.join(shared, "key").select("id").distinct()
 
 
+def sift(rows: DataFrame, key: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``ids`` (one column), and those whose key surely is not.
+
+    Every task gets a sketch of the ids, of at most 2^24 bits however many there are, so no row is
+    shuffled.  The first part holds all rows with one of the ids and, unless these are very many, few others.
+    """
+
+    def place(column: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(column)
+        return F.shiftrightunsigned(hashed, 46), hashed.bitwiseAND(F.lit(63)).cast("int")
+
+    word, bit = place(F.col(ids.columns[0]))
+    marked = ids.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("bit"))
+    sketch = F.broadcast(marked.groupBy("word").agg(F.bit_or("bit").alias("bits"))).alias("sketch")
+    word, bit = place(F.col(f"rows.`{key}`"))
+    found = (word == F.col("sketch.word")) & (F.getbit("sketch.bits", bit) == 1)
+    return rows.alias("rows").join(sketch, found, "left_semi"), rows.alias("rows").join(sketch, found, "left_anti")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
@@ -186,9 +211,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, key: str = "doc_id
     sets = filled.groupBy("set_id").agg(F.min("id").alias("id"))
     first_rows = filled.join(sets, ["set_id", "id"]).dropDuplicates(["set_id"])
     meeting = cut_lineage(_meeting_in_a_table(first_rows, n_bands))
+    texts, _ = sift(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), "id", meeting)
     full = cut_lineage(
-        docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(meeting, "id", "left_semi")
-        .select("id", _full_sets("text").alias("s")).select("id", "s.*").dropDuplicates(["id"])
+        texts.join(meeting, "id", "left_semi").dropDuplicates(["id"]).select("id", _full_sets("text").alias("s")).select("id", "s.*")
     )
     components = connected_components(_links(full, percent))
     of_set = sets.join(components, "id", "left").select("set_id", F.coalesce("component", "id").alias("component"))

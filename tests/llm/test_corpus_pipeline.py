@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import string
 
 import pytest
 
@@ -43,6 +45,18 @@ def test_copies_go(spark, documents):
     assert sorted(kept) == [i for i in range(46) if i != 43]
 
 
+def test_only_texts_that_may_be_copies_are_shuffled(spark):
+    # Made-up texts of random letters, which hardly compress.
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices(string.ascii_letters, k=7)) for _ in range(2000)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate([*texts, texts[0]])], COLUMNS)
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = set(disk.getAllFiles().mkString("\n").split("\n"))
+    assert len(corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == 300
+    written = set(disk.getAllFiles().mkString("\n").split("\n")) - before
+    assert sum(os.path.getsize(f) for f in written if os.path.exists(f)) < sum(map(len, texts)) / 4
+
+
 def test_secrets_are_masked_and_nothing_else(spark, documents):
     before = {r["doc_id"]: r for r in documents.collect()}
     for r in _run(corpus_pipeline.mask_secrets, spark, documents.dropDuplicates(["doc_id"])):
