@@ -116,15 +116,10 @@ def score(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ("ID",)) ->
     return scored.select(*keep, _default_probability().alias("default_probability"))
 
 
-def explain_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Shapley values of the model's features: what each adds to the log-odds of each loan's default.
-
-    One row per loan and application column the model reads: ``ID``, ``feature``, ``contribution``,
-    ``base_log_odds`` (the mean log-odds of all rows) and ``default_probability``.  A loan's contributions
-    and the base add up to its own log-odds.
+def log_odds_terms(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """What each application column the model reads adds to the log-odds of each loan's default.
 
-    The log-odds are a sum of one term per column, so the mean over all orders in which columns can
-    become known is the column's own term less its mean over all rows; no orders are tried.
+    ``ID``, ``default_probability`` and a column for each of them; with the model's intercept they add up to the log-odds.
     """
     scaler, regression = model.stages[2], model.stages[-1]
     weights = [float(w) for w in regression.coefficients]
@@ -141,15 +136,29 @@ def explain_scores(model: PipelineModel, df: DataFrame) -> DataFrame:
         # Hashed alone, a category's vector has one entry, in the slot it also takes among the others.
         rows = FeatureHasher(inputCols=[f"__cat_{c}"], outputCol=f"__slot_{c}", numFeatures=CATEGORY_FEATURES).transform(rows)
         terms.append(F.get(of_slot, F.get(F.unwrap_udt(f"__slot_{c}")["indices"], F.lit(0))))
-    features = [*MODEL_NUMERIC, *MODEL_CATEGORIES]
-    explained = rows.select(
+    return rows.select(
         "ID", _default_probability().alias("default_probability"),
-        *[term.alias(f) for f, term in zip(features, terms)],
+        *[term.alias(f) for f, term in zip([*MODEL_NUMERIC, *MODEL_CATEGORIES], terms)],
     )
-    means = [m or 0.0 for m in explained.agg(*[F.avg(f) for f in features]).first()]
+
+
+def explain_scores(model: PipelineModel, terms: DataFrame) -> DataFrame:
+    """Shapley values of the model's features: what each adds to the log-odds of each loan's default.
+
+    One row per loan and application column the model reads: ``ID``, ``feature``, ``contribution``,
+    ``base_log_odds`` (the mean log-odds of all rows) and ``default_probability``.  A loan's contributions
+    and the base add up to its own log-odds.
+
+    ``terms`` are those of :func:`log_odds_terms`; they are read twice, so persist them.  The log-odds are
+    a sum of one term per column, so the mean over all orders in which columns can become known is the
+    column's own term less its mean over all rows; no orders are tried.
+    """
+    features = [*MODEL_NUMERIC, *MODEL_CATEGORIES]
+    means = [m or 0.0 for m in terms.agg(*[F.avg(f) for f in features]).first()]
     parts = [F.struct(F.lit(f).alias("feature"), (F.col(f) - m).alias("contribution")) for f, m in zip(features, means)]
-    return explained.select("ID", "default_probability", F.inline(F.array(*parts))).select(
-        "ID", "feature", "contribution", F.lit(regression.intercept + sum(means)).alias("base_log_odds"), "default_probability"
+    base = model.stages[-1].intercept + sum(means)
+    return terms.select("ID", "default_probability", F.inline(F.array(*parts))).select(
+        "ID", "feature", "contribution", F.lit(base).alias("base_log_odds"), "default_probability"
     )
 
 

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from creditlens.functions.rates import half_up_percent
 from creditlens.operators.models import (
+    MODEL_CATEGORIES,
+    MODEL_NUMERIC,
     explain_scores,
     fine_bins,
     fit_risk_model,
     kmeans_segments,
+    log_odds_terms,
     logistic_coefficients,
     monotone_bins,
     score,
@@ -55,17 +58,27 @@ def train_and_store_risk_model(
     return PipelineModel.load(path), path
 
 
-def stored_risk_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The stored default-risk model, trained and stored first only if there is none."""
+def stored_risk_model(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> PipelineModel:
+    """The stored default-risk model, trained (on ``clean``, if given) and stored first only if there is none."""
     path = store_location(spark, data_dir, "models/default_risk")
     files, finished = file_system(spark, f"{path}/metadata/_SUCCESS")
-    return PipelineModel.load(path) if files.exists(finished) else train_and_store_risk_model(spark, data_dir)[0]
+    return PipelineModel.load(path) if files.exists(finished) else train_and_store_risk_model(spark, data_dir, clean)[0]
 
 
 def explain_default_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each borrower feature raised or lowered the default score of each clean loan."""
-    explained = explain_scores(stored_risk_model(spark, data_dir), clean_frame(spark, data_dir))
-    return store_table(explained, store_location(spark, data_dir, "score_explanations"))
+    # Training and scoring read the same loans, and the terms of the scores are read for their means
+    # and for the result: both are worked out once and kept until the result is written.
+    clean = clean_frame(spark, data_dir).select("ID", "IsDefault", *MODEL_NUMERIC, *MODEL_CATEGORIES)
+    kept = [clean.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        model = stored_risk_model(spark, data_dir, clean)
+        terms = log_odds_terms(model, clean).persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(terms)
+        return store_table(explain_scores(model, terms), store_location(spark, data_dir, "score_explanations"))
+    finally:
+        for frame in kept:
+            frame.unpersist()
 
 
 def default_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:

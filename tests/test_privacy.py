@@ -99,6 +99,22 @@ def test_contributions_add_up_and_follow_the_score(spark, small_dir):
             assert math.isclose(log_odds(r["default_probability"]) - log_odds(scores[r["ID"]]), moved, abs_tol=1e-6)
 
 
+def test_loans_are_read_once_to_explain_their_scores(spark, small_dir, monkeypatch):
+    from pyspark.sql import functions as F
+
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    clean = C.clean_frame(spark, small_dir)
+    watched = clean.withColumn("Score_Source_2", F.udf(counted, "double")("Score_Source_2"))
+    monkeypatch.setattr(M, "clean_frame", lambda *_: watched)
+    M.explain_default_scores(spark, small_dir)
+    assert read.value == clean.count()
+
+
 def test_later_rounds_of_withholding_plan_no_more_than_the_first(spark, monkeypatch):
     leaves = []
 
