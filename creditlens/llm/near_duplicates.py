@@ -8,7 +8,8 @@ the similarity asked for, the more bands are used.  Documents that meet in no ta
 The others are compared on their full sets.  Ordered from rare to frequent shingles, two sets
 similar enough must share one of their first few, so only documents that do are compared: first
 all with the most typical document of the place where they meet, then, once linked documents are
-joined up, only those of different groups.  Groups of copies thus never expand into all pairs.
+joined up, only those of different groups.  Groups of copies thus never expand into all pairs, and
+two documents come up about once, however many shingles they share.
 """
 
 from __future__ import annotations
@@ -155,6 +156,42 @@ def _can_be_similar(a: Column, b: Column, percent: int) -> Column:
     return (100 * common >= percent * (sizes - common)) & (100 * (sizes - differing) >= percent * (sizes + differing))
 
 
+def _around_typical_sets(meeting: DataFrame) -> DataFrame:
+    """Who meets where: ``typical`` (the most typical set there), ``typical_size``, ``place``, ``id``, ``size``.
+
+    Similar sets have many shingles in common and would meet at each.  Shingles with the same typical
+    set are therefore one place (``place`` is null), unless its sets are so unlike that this gives more pairs.
+    """
+    strange = 1 - F.col("size.shared") / F.col("size.n")
+    typical = meeting.groupBy("shingle").agg(F.min(F.struct(strange.alias("strange"), "id", "size")).alias("t"), F.count(F.lit(1)).alias("sets"))
+    typical = typical.select("shingle", "sets", F.col("t.id").alias("typical"), F.col("t.size").alias("typical_size"))
+    pairs = meeting.join(typical, "shingle").groupBy("typical").agg(
+        F.sum("sets").alias("apart"), F.pow(F.approx_count_distinct("id"), F.lit(2)).alias("together")
+    )
+    place = F.when(F.col("together") > F.col("apart"), F.col("shingle")).alias("place")
+    places = typical.join(pairs, "typical").select("shingle", "typical", "typical_size", place)
+    return meeting.join(places, "shingle").select("typical", "typical_size", "place", "id", "size").distinct()
+
+
+def _other_pairs(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different groups that meet and may be similar.
+
+    At least one of the two is outside the group of the typical set, so that group is never paired with itself.
+    """
+    main = groups.select(F.col("id").alias("typical"), F.col("component").alias("main"))
+    grouped = met.join(groups, "id", "left").join(main, "typical", "left").select(
+        "typical", F.coalesce("place", F.lit(0)).alias("place"), "id", "size",
+        F.coalesce("component", "id").alias("component"), F.coalesce("main", "typical").alias("main"),
+    )
+    other = grouped.select("typical", "place", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")])
+    return (
+        grouped.where("component <> main").join(other, ["typical", "place"])
+        .where("component <> other_component and (other_component = main or id < other_id)")
+        .where(_can_be_similar(F.col("size"), F.col("other_size"), percent))
+        .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
+    )
+
+
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that join up all similar sets; ``sets`` has ``id``, ``shingles`` and ``parity``."""
     places = sets.select("id", F.explode("shingles").alias("shingle"))
@@ -171,28 +208,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         .select("id", size.alias("size"), F.explode(F.slice("shared", 1, prefix.cast("int"))).alias("s"))
         .select("id", "size", "s.shingle")
     )
-    strange = 1 - F.col("size.shared") / F.col("size.n")
-    typical = meeting.groupBy("shingle").agg(F.min(F.struct(strange.alias("strange"), "id", "size")).alias("t"))
+    met = cut_lineage(_around_typical_sets(meeting))
     to_typical = (
-        meeting.join(typical, "shingle")
-        .where((F.col("id") != F.col("t.id")) & _can_be_similar(F.col("size"), F.col("t.size"), percent))
-        .select(F.least("id", "t.id").alias("a"), F.greatest("id", "t.id").alias("b")).distinct()
+        met.where((F.col("id") != F.col("typical")) & _can_be_similar(F.col("size"), F.col("typical_size"), percent))
+        .select(F.least("id", "typical").alias("a"), F.greatest("id", "typical").alias("b")).distinct()
     )
     first = cut_lineage(_linked(to_typical, sets, percent))
-    groups = connected_components(first)
-
-    grouped = meeting.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_places = grouped.join(mixed.select("shingle"), "shingle").select("shingle", "id", "size", "component")
-    other = open_places.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "component")])
-    rest = (
-        open_places.join(other, "shingle")
-        .where((F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component")))
-        .where(_can_be_similar(F.col("size"), F.col("other_size"), percent))
-        .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct()
-        .join(to_typical, ["a", "b"], "left_anti")
-    )
-    return first.union(_linked(rest, sets, percent))
+    return first.union(_linked(_other_pairs(met, connected_components(first), percent).join(to_typical, ["a", "b"], "left_anti"), sets, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
